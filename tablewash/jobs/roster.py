@@ -16,7 +16,7 @@ from tablewash.functions.booleans import parse_boolean
 from tablewash.functions.dates import parse_datetime
 from tablewash.functions.numbers import nan_to_null, parse_number
 from tablewash.functions.sensitive import name_categories
-from tablewash.functions.text import (CLEANING_NULL_WORDS, collapse_ws, csv_null_tokens_to_null,
+from tablewash.functions.text import (CLEANING_NULL_WORDS, WS_CHARS, collapse_ws, csv_null_tokens_to_null,
                                       normalize_text, trim_ws)
 from tablewash.operators import dedup, missing, outliers, profile, sensitive, types
 from tablewash.operators.sequence_fill import fill_in_order
@@ -436,3 +436,95 @@ def masking_report(spark, tables_dir):
     return spark.createDataFrame(sensitive.masking_report_rows(df, _roster_categories(df)),
                                  "seq int, column string, category string, method string")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views by name, stating the same
+# results independently; the tests compare each job with its statement.
+
+_EMP = ", ".join(EMPLOYEE_COLUMNS)
+_WS_SQL = "||".join(f"chr({ord(ch)})" for ch in WS_CHARS)
+_RATING = "case when isnan(performance_rating) then null else performance_rating end"
+
+HEAD_ROWS_SQL = "select * from staff_raw order by row_id limit 10"
+
+DROP_REDELIVERED_ROWS_SQL = "select distinct * from staff_raw"
+
+DROP_DUPLICATE_ROWS_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by {_EMP} order by row_id) as rn from staff_raw)
+where rn = 1"""
+
+DUPLICATE_RATE_SQL = f"""
+select count(*) as n_rows, (select count(*) from (select distinct {_EMP} from staff_raw)) as n_distinct,
+       count(*) - (select count(*) from (select distinct {_EMP} from staff_raw)) as duplicates_removed,
+       (count(*) - (select count(*) from (select distinct {_EMP} from staff_raw)))::double
+         / greatest(count(*), 1) as duplicate_rate
+from staff_raw"""
+
+TABLE_SHAPE_SQL = f"""
+select count(*) as rows_before, (select count(*) from (select distinct {_EMP} from staff_raw)) as rows_after,
+       14 as columns
+from staff_raw"""
+
+CROSS_FILE_DUPLICATES_SQL = f"""
+select min(row_id) as first_row_id, arg_min(source_file, row_id) as first_file, count(*) as n_rows,
+       count(distinct source_file) as n_files
+from staff_raw group by {_EMP} having count(distinct source_file) >= 2"""
+
+IQR_BOUNDS_SQL = f"""
+with v as (select age::double as a, {_RATING} as r from staff_raw),
+q as (select quantile_cont(a, 0.25) as a1, quantile_cont(a, 0.75) as a3,
+             quantile_cont(r, 0.25) as r1, quantile_cont(r, 0.75) as r3 from v)
+select 'age' as "column", a1 as q1, a3 as q3, a3 - a1 as iqr, a1 - 1.5 * (a3 - a1) as lower,
+       a3 + 1.5 * (a3 - a1) as upper from q
+union all
+select 'performance_rating', r1, r3, r3 - r1, r1 - 1.5 * (r3 - r1), r3 + 1.5 * (r3 - r1) from q"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+with v as (select age::double as a, {_RATING} as r from staff_raw)
+select 'age' as "column", count(a) as n, avg(a) as mean, stddev_samp(a) as std, min(a) as min,
+       quantile_cont(a, 0.25) as p25, quantile_cont(a, 0.5) as p50, quantile_cont(a, 0.75) as p75, max(a) as max
+from v
+union all
+select 'performance_rating', count(r), avg(r), stddev_samp(r), min(r), quantile_cont(r, 0.25),
+       quantile_cont(r, 0.5), quantile_cont(r, 0.75), max(r) from v"""
+
+FILL_MEDIAN_SQL = f"""
+with v as (select row_id, age::double as a, {_RATING} as r from staff_raw)
+select row_id, coalesce(a, (select median(a) from v)) as age, coalesce(r, (select median(r) from v)) as rating
+from v"""
+
+FILL_MEAN_SQL = f"""
+with v as (select row_id, age::double as a, {_RATING} as r from staff_raw)
+select row_id, coalesce(a, (select avg(a) from v)) as age, coalesce(r, (select avg(r) from v)) as rating
+from v"""
+
+FILL_ZERO_SQL = f"""
+select row_id, coalesce(age::double, 0.0) as age, coalesce({_RATING}, 0.0) as rating from staff_raw"""
+
+TRIM_TEXT_SQL = f"select row_id, trim(employee_name, {_WS_SQL}) as name from staff_raw"
+
+PARSE_BOOLEAN_SQL = f"""
+select row_id, is_active as active_raw,
+       case when lower(trim(is_active, {_WS_SQL})) in ('true', 'yes', 'y', '1', 't') then true
+            when lower(trim(is_active, {_WS_SQL})) in ('false', 'no', 'n', '0', 'f') then false end as active
+from staff_raw"""
+
+MASK_PHONE_SQL = """
+select row_id,
+       case when phone is null or phone in ('nan', 'None', '') then phone
+            when length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+              then left(regexp_replace(phone, '[^0-9]', '', 'g'), 3) || '****'
+                   || right(regexp_replace(phone, '[^0-9]', '', 'g'), 4)
+            else regexp_replace(phone, '[0-9]', '*', 'g') end as phone_masked
+from staff_raw"""
+
+MASK_ID_CARD_SQL = """
+select row_id,
+       case when id_card is null or id_card in ('nan', 'None', '') then id_card
+            when length(regexp_replace(id_card, '[^0-9]', '', 'g')) >= 10
+              then left(regexp_replace(id_card, '[^0-9]', '', 'g'), 6) || '********'
+                   || right(regexp_replace(id_card, '[^0-9]', '', 'g'), 4)
+            else regexp_replace(id_card, '[0-9]', '*', 'g') end as id_card_masked
+from staff_raw"""
