@@ -77,7 +77,7 @@ def parse_datetime(c) -> Column:
     returns NULL for impossible dates.  Texts longer than any date form, or
     not starting with a letter or digit, are rejected before any regex.
     """
-    return let(trim_ws(_col(c)), _parse_trimmed)
+    return _parse_trimmed(trim_ws(_col(c)))
 
 
 def _parse_trimmed(s: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import WS_CHARS, _col, let
+from tablewash.functions.text import WS_CHARS, _col
 
 #: Characters deleted before a value is read as a number: thousands separator,
 #: currency signs and percent (percent is not divided by 100).
@@ -22,15 +22,15 @@ def number_text(c) -> Column:
 
     Deleting characters is a native ``translate``; no regex runs per value.
     """
-    def unbracket(s: Column) -> Column:
-        return F.when(s.startswith("(") & s.endswith(")") & (F.length(s) >= 2),
-                      F.concat(F.lit("-"), F.substring(s, F.lit(2), F.length(s) - 2))).otherwise(s)
-    return let(F.translate(_col(c), NUMBER_DECORATIONS + WS_CHARS, ""), unbracket)
+    s = F.translate(_col(c), NUMBER_DECORATIONS + WS_CHARS, "")
+    return F.when(s.startswith("(") & s.endswith(")") & (F.length(s) >= 2),
+                  F.concat(F.lit("-"), F.substring(s, F.lit(2), F.length(s) - 2))).otherwise(s)
 
 
 def parse_number(c) -> Column:
     """Formatted text to double; anything that is not a plain number gives NULL."""
-    return let(number_text(c), lambda s: F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double")))
+    s = number_text(c)
+    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
 def nan_to_null(c) -> Column:

@@ -107,24 +107,34 @@ def fit_types(df: DataFrame, columns=None, exclude=(), max_boolean_spellings: in
     number, datetime, boolean, category, text; first hit wins)."""
     columns = [c for c in (columns or df.columns) if c not in exclude]
     strings = [c for c in columns if c in set(string_columns(df))]
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(strings):
-        v = F.col(c)
+    # The text columns are unpivoted to (column, value) and aggregated per
+    # column: every parse expression then appears once in generated code
+    # instead of once per column, and partial aggregation keeps the shuffle
+    # to one small row per column and task.
+    stats = {}
+    n_rows = None
+    if strings:
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("v"))
+                                              for i, c in enumerate(strings)])).alias("p"))
+        v = F.col("p.v")
         hint = looks_like_date(v)
         key = boolean_key(v)
-        aggs += [
-            F.count(v).alias(f"nn{i}"),
-            F.count(parse_number(v)).alias(f"num{i}"),
-            _count_true(hint).alias(f"hint{i}"),
-            F.count(F.when(hint, parse_datetime(v))).alias(f"dt{i}"),
-            _count_true(v.isNotNull() & ~key.isin(*BOOLEAN_WORDS)).alias(f"nb{i}"),
-            F.size(F.collect_set(F.when(key.isin(*BOOLEAN_WORDS), key))).alias(f"bs{i}"),
-        ]
-    row = df.agg(*aggs).first()
-    n_rows = row["__n"]
-    estimates = approx_distinct_counts(df, {c: F.col(c) for c in strings}, DISTINCT_RSD)
+        per_col = pairs.groupBy(F.col("p.k").alias("k")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(v).alias("nn"),
+            F.count(parse_number(v)).alias("num"),
+            _count_true(hint).alias("hint"),
+            F.count(F.when(hint, parse_datetime(v))).alias("dt"),
+            _count_true(v.isNotNull() & ~key.isin(*BOOLEAN_WORDS)).alias("nb"),
+            F.size(F.collect_set(F.when(key.isin(*BOOLEAN_WORDS), key))).alias("bs"),
+            F.approx_count_distinct(F.xxhash64(v), DISTINCT_RSD).alias("hll"))
+        for r in per_col.collect():
+            stats[strings[r["k"]]] = r
+        n_rows = max((r["n"] for r in stats.values()), default=0)
+    if n_rows is None or not stats:
+        n_rows = df.count() if strings else 0
     # Columns whose estimate could be at or under the category limit get an exact count.
-    near = [c for c in strings if estimates[c] <= MAX_CATEGORIES * 1.25]
+    near = [c for c in strings if c in stats and (stats[c]["nn"] == 0 or stats[c]["hll"] <= MAX_CATEGORIES * 1.25)]
     exact = exact_distinct_counts(df, near)
     plan = TypePlan()
     for c in columns:
@@ -133,22 +143,22 @@ def fit_types(df: DataFrame, columns=None, exclude=(), max_boolean_spellings: in
             kind = "already_numeric" if is_numeric(df, c) else f"already_{original}"
             plan.verdicts[c] = ColumnVerdict(c, original, kind)
             continue
-        i = strings.index(c)
-        nn = row[f"nn{i}"]
+        st = stats.get(c)
+        nn = st["nn"] if st else 0
         verdict = ColumnVerdict(c, original, "text", non_null=nn)
         plan.verdicts[c] = verdict
         if not nn:
             continue
-        verdict.numeric_rate = _rate(row[f"num{i}"], nn)
+        verdict.numeric_rate = _rate(st["num"], nn)
         if verdict.numeric_rate >= ACCEPT_RATE:
             verdict.converted_to = "numeric"
             continue
-        if row[f"hint{i}"] / nn >= DATE_GATE:
-            verdict.datetime_rate = _rate(row[f"dt{i}"], nn)
+        if (st["hint"] or 0) / nn >= DATE_GATE:
+            verdict.datetime_rate = _rate(st["dt"], nn)
             if verdict.datetime_rate >= ACCEPT_RATE:
                 verdict.converted_to = "datetime"
                 continue
-        if row[f"nb{i}"] == 0 and row[f"bs{i}"] <= max_boolean_spellings:
+        if (st["nb"] or 0) == 0 and st["bs"] <= max_boolean_spellings:
             verdict.converted_to = "boolean"
             continue
         verdict.n_distinct = exact.get(c)

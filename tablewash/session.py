@@ -38,8 +38,18 @@ def build_session(master: str = "local[*]", app: str = "tablewash",
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    A table stored as a single row group scans as one task; the cleaning
+    work per value is CPU-heavy, so such a scan is spread round-robin over
+    the session's cores.  Large tables (many files or row groups) already
+    scan as many tasks and are left as they are.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
