@@ -181,7 +181,8 @@ def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
     report["type_conversions"] = {c: {"original": v.original_type, "converted_to": v.converted_to,
                                       "numeric_rate": v.numeric_rate, "datetime_rate": v.datetime_rate}
                                   for c, v in tplan.verdicts.items()}
-    typed = tplan.apply(deduped)
+    # Every later statistic reads the typed table: parse it once.
+    typed = tplan.apply(deduped).persist(StorageLevel.MEMORY_AND_DISK)
 
     progress(4)
     n, miss = missing_counts(typed)
@@ -245,6 +246,7 @@ def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
         rows = sensitive.masking_report_rows(after_missing, mask_map)
         report["masking"] = {"masked": [{"column": c, "category": k, "method": m} for _, c, k, m in rows],
                              "total_masked": len(rows)}
+    typed.unpersist()
     deduped.unpersist()
     return plan, report
 
