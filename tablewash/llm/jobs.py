@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewash.llm import similar
+from tablewash.llm import language, quality, similar, token_counts
+from tablewash.llm.tables import remainder_of_id, stored
 from tablewash.session import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of texts it shares 80 % of its word 5-grams with."""
     return similar.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document by the byte-level tokenizer in ``$TOKENIZER_DIR``."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), path)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labelled ones."""
+    measured = stored(quality.text_measures(read_table(spark, tables_dir, "documents")), "text-measures") \
+        .withColumn("held_out", remainder_of_id(3) == 1)
+    model = quality.fit_quality(measured.where("not held_out"), read_table(spark, tables_dir, "labels"))
+    return quality.scored(measured, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", remainder_of_id(4) == 2)
+    model = language.fit(documents.where("not held_out"))
+    return documents.select("doc_id", "held_out", language.predicted(model, F.col("text")).alias("p")) \
+        .select("doc_id", "held_out", "p.lang_pred", "p.score")
