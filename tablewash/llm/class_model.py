@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.tables import stored
-from tablewash.llm.words import word_hashes
+from tablewash.llm.words import pieces, word_hashes
 
 #: Words with a class of their own choice, the most frequent ones; all others share one class.
 FREQUENT = 1 << 16
@@ -70,9 +70,8 @@ class _Words:
 def _count(documents: DataFrame, code) -> DataFrame:
     """Sum over the whole corpus how often each code occurs; ``code`` maps words to numbers."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                yield _tally(code(_sequence(batch.column(0))[0]))
+        for batch in pieces(batches, 0):
+            yield _tally(code(_sequence(batch.column(0))[0]))
 
     return documents.select("text").mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
@@ -160,9 +159,7 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     number = _Words(words)
     counted = np.append(np.log10(counts + UNSEEN), 0)
     made = TaskContext.get().partitionId() << 40
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in pieces(batches, 1):
         sequence, ends = _sequence(batch.column(1))
         which = number(sequence)
         kind = classes[which]

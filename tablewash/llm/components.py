@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.tables import stored
+from tablewash.llm.tables import Scratch
 
 
 def _to_smallest(edges: DataFrame, node: str, other: str) -> DataFrame:
@@ -26,16 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest chain; each keeps its edges as a table.
     Self-links are allowed; an empty table gives an empty result.
     """
-    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a <> b").distinct(), "component-links")
+    rounds, tables = 0, Scratch(edges.sparkSession, "components")
+    links = tables.store(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .where("a <> b").distinct(), "links-0")
     before = _state(links)
     while True:
         both = links.union(links.select("b", "a")).toDF("u", "v")
         large = _to_smallest(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
             .distinct()
         small = _to_smallest(large, "u", "v")
-        links = stored(small.select(F.col("v").alias("a"), F.col("m").alias("b"))
-                       .union(small.select("u", "m")).where("a <> b").distinct(), "component-links")
+        rounds += 1
+        links = tables.store(small.select(F.col("v").alias("a"), F.col("m").alias("b"))
+                             .union(small.select("u", "m")).where("a <> b").distinct(), f"links-{rounds}")
+        tables.drop(f"links-{rounds - 1}")
         now = _state(links)
         if now == before:
             return links.toDF("node", "root").union(links.select("b", "b").distinct())

@@ -18,15 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.tables import stored
-from tablewash.llm.words import PUNCTUATION, mix, owners, word_hashes
+from tablewash.llm.tables import filter_places, hash_filter, stored
+from tablewash.llm.words import PUNCTUATION, mix, owners, pieces, word_hashes
 
 MASKS = ("111111", "1110111", "111010011")
 #: Words in a row that are compared, and how many of them must be equal (in proportion for shorter items).
 STRETCH, EQUAL = 12, 10
-#: Bits of the filter that spares the join documents' seeds the benchmark cannot have (2 MB).
-#: A benchmark that fills it only lets more seeds through to the join.
-FILTER_BITS = 1 << 24
 
 
 def _seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -40,11 +37,6 @@ def _seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield mix(total), at
 
 
-def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    last = np.uint64(FILTER_BITS - 1)
-    return seeds & last, (seeds >> np.uint64(32)) & last
-
-
 def _numbers(start: int, n: int) -> np.ndarray:
     return (TaskContext.get().partitionId() << 40) + start + np.arange(n, dtype=np.int64)
 
@@ -56,13 +48,13 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _stretches(batches: Iterator[pa.RecordBatch], known=None) -> Iterator[pa.RecordBatch]:
     """Stretches of words with their seeds: whole texts, or what lies around seeds that ``known`` lets through."""
     made = 0
-    for batch in batches:
+    for batch in pieces(batches, 1):
         words, bounds = word_hashes(batch.column(1), PUNCTUATION)
         text_of = owners(bounds)
         seeds, at = [], []
         for found, places in _seeds(words, bounds):
             if known is not None:
-                one, two = _bits(found)
+                one, two = filter_places(found)
                 hit = known.value[one] & known.value[two]
                 found, places = found[hit], places[hit]
             seeds.append(found)
@@ -115,11 +107,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """
     items = _stretched(benchmark.select(F.col(item_col).alias("id"), F.lower("text")), "benchmark-words")
     item_seeds = _each_seed(items, "item", "item_place")
-    bits = np.zeros(FILTER_BITS, bool)
-    last = FILTER_BITS - 1
-    for place in (F.col("seed").bitwiseAND(last), F.shiftright("seed", 32).bitwiseAND(last)):
-        bits[item_seeds.select(place.cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy(int)] = True
-    known = documents.sparkSession.sparkContext.broadcast(bits)
+    known = hash_filter(item_seeds, "seed")
     found = _stretched(documents.select(F.col(id_col).alias("id"), F.lower(text_col)), "seeded-words", known)
     aligned = _each_seed(found, "stretch", "place").join(item_seeds, "seed") \
         .select("stretch", "item", (F.col("item_place") - F.col("place")).alias("shift")).distinct()

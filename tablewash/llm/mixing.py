@@ -23,13 +23,17 @@ def word_count(text: str = "text"):
 
 
 def keyed(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a key that looks random but depends on the row's id alone, and the range it falls into."""
-    return rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id")) \
+    """Add a key that looks random but depends on the row's id alone, the range it falls into, and the source's name.
+
+    ``stratum`` names the source and is never null, so that one exchange serves joins and windows.
+    """
+    return rows.withColumn("stratum", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))) \
+        .withColumn("key", F.xxhash64(F.lit(seed), "doc_id")) \
         .withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
 
 
 def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``(source, source_size, target)`` from ``(source, source_size)``.
+    """``(stratum, source, source_size, target)`` from ``(stratum, source, source_size)``.
 
     Sources in code point order, null last, take the weights in turn and share
     out ``share`` times all words; none gets over ``most`` times its own size,
@@ -50,7 +54,7 @@ def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, most
             .withColumn("left", F.col("budget") - F.coalesce(F.sum(F.when(F.col("full"), F.col("cap"))).over(everything),
                                                              F.lit(0.0)))
             .withColumn("sharing", F.sum(F.when(~F.col("full"), F.col("weight"))).over(everything))
-            .select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(
+            .select("stratum", "source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(
                 F.least("cap", F.col("left") * F.col("weight") / F.col("sharing"))).alias("target")))
 
 
@@ -65,21 +69,20 @@ def mixed(rows: DataFrame, seed: int = 17, **targets) -> DataFrame:
     are those of :func:`source_targets`.
     """
     rows = keyed(rows, seed)
-    ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    sizes = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), **targets)
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (ranges.withColumn("start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0))).alias("r")
-              .join(sizes.alias("s"), F.expr("r.source <=> s.source"))
-              .select("r.source", "range", "start", "source_size", "target"))
-    before = Window.partitionBy("rows.source", "rows.range").orderBy(*_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.alias("rows").join(ranges.alias("ranges"), F.expr(
-                "rows.source <=> ranges.source and rows.range = ranges.range"))
+    ranges = rows.groupBy("stratum", "range").agg(F.sum("size").alias("range_size"), F.first("source").alias("source"))
+    sizes = source_targets(ranges.groupBy("stratum").agg(
+        F.sum("range_size").alias("source_size"), F.first("source").alias("source")), **targets)
+    earlier = Window.partitionBy("stratum").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranges.withColumn("start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
+              .join(sizes, "stratum").select("stratum", "range", "start", "source_size", "target"))
+    before = Window.partitionBy("stratum", "range").orderBy(*_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.join(ranges, ["stratum", "range"])
             .withColumn("before", F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)))
             .withColumn("wanted", F.round("target").cast("long"))
             .withColumn("taken", F.expr(
                 "if(source_size = 0, 0L, size * (wanted div nullif(source_size, 0)) + "
                 "greatest(0L, least(size, wanted % nullif(source_size, 0) - before)))"))
-            .select("rows.*", "source_size", "target", "taken").drop("key", "range"))
+            .drop("stratum", "key", "range", "start", "before", "wanted"))
 
 
 def taken_texts(mix: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.words import shingles, text_bytes, word_hashes
+from tablewash.llm.words import pieces, shingles, text_bytes, word_hashes
 
 #: Labelled texts that a model learns from at most, about.
 SAMPLE = 30_000
@@ -156,7 +156,7 @@ def fit_additive(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 def text_measures(documents: DataFrame) -> DataFrame:
     """``(doc_id, measures)`` for every row."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1):
             values = measures(batch.column(1)).ravel()
             ends = np.arange(0, len(values) + 1, len(MEASURES), dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)],

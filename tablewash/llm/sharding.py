@@ -26,22 +26,21 @@ def sharded(rows: DataFrame, shards: int = 24, seed: int = 29) -> DataFrame:
     """
     rows = keyed(rows, seed)
     total = rows.count()
-    ranges = rows.groupBy("source", "range").agg(F.count("*").alias("n"))
-    of_source = Window.partitionBy("source")
+    ranges = rows.groupBy("stratum", "range").agg(F.count("*").alias("n"))
+    of_source = Window.partitionBy("stratum")
     earlier = of_source.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select("source", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+    ranges = ranges.select("stratum", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
                            F.sum("n").over(of_source).alias("source_rows"))
-    in_range = Window.partitionBy("rows.source", "rows.range").orderBy("key", "doc_id")
-    placed = (rows.alias("rows").join(ranges.alias("ranges"), F.expr(
-                  "rows.source <=> ranges.source and rows.range = ranges.range"))
+    in_range = Window.partitionBy("stratum", "range").orderBy("key", "doc_id")
+    placed = (rows.join(ranges, ["stratum", "range"])
               .withColumn("place", (F.col("start") + F.row_number().over(in_range) - 0.5) / F.col("source_rows"))
-              .select("rows.*", "place").withColumn("stretch", F.floor(F.col("place") * STRETCHES)))
+              .drop("start", "source_rows").withColumn("stretch", F.floor(F.col("place") * STRETCHES)))
     stretches = placed.groupBy("stretch").agg(F.count("*").alias("n")).select(
         "stretch", F.coalesce(F.sum("n").over(Window.partitionBy().orderBy("stretch").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
-    in_stretch = Window.partitionBy("stretch").orderBy("place", F.asc_nulls_last("source"), "key", "doc_id")
+    in_stretch = Window.partitionBy("stretch").orderBy("place", "stratum", "key", "doc_id")
     return (placed.join(stretches, "stretch")
             .withColumn("position", F.col("first") + F.row_number().over(in_stretch) - 1)
             .withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
             .withColumn("slot", F.col("position") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}"))
-            .drop("key", "range", "place", "stretch", "first", "position"))
+            .drop("stratum", "key", "range", "place", "stretch", "first", "position"))

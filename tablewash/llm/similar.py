@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.components import connected_components
-from tablewash.llm.tables import stored
-from tablewash.llm.words import mix, owners, shingles, word_hashes
+from tablewash.llm.tables import Scratch, filter_places, hash_filter
+from tablewash.llm.words import mix, pieces, shingles, word_hashes
 
 #: Widespread shingles that are told apart in the shared order (8 bytes each on
 #: every executor).  The list only makes the order better; any list gives the same links.
 WIDESPREAD = 1 << 16
 #: Shingles of one task of the exact join; larger clusters are joined block by block.
 BLOCK_SHINGLES = 4_000_000
+#: A set that links must share one in so many of its shingles within its compared entries.
+COMPANY = 20
 _TOP = np.uint64(1 << 63)
 
 
@@ -49,7 +51,8 @@ def _distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts of a batch share, with how many share them."""
     for batch in batches:
-        values, counts = np.unique(_sets(batch.column(0))[0], return_counts=True)
+        values, counts = np.unique(np.concatenate(
+            [_sets(part.column(0))[0] for part in pieces([batch], 0)] or [np.zeros(0, np.uint64)]), return_counts=True)
         often = counts > 2
         yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])],
                                          names=["shingle", "n"])
@@ -58,11 +61,12 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.RecordBatch]:
     """Per text: number of shingles, a hash of the set, and the set in the shared order.
 
-    A set that an earlier text of the batch has keeps only its hash, so that
+    A set that an earlier text of the task has keeps only its hash, so that
     groups of copies shrink before anything is exchanged.
     """
     values, ranks = widespread.value
-    for batch in batches:
+    seen: set[int] = set()
+    for batch in pieces(batches, 1):
         grams, bounds = _sets(batch.column(1))
         if len(values):
             at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
@@ -72,8 +76,10 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
         signature = mix((total[bounds[1:]] - total[bounds[:-1]]) ^ n.astype(np.uint64))
         first = np.zeros(len(n), bool)
-        first[np.unique(signature, return_index=True)[1]] = True
-        head = np.where(first, n - -(-8 * n // 10) + (n > 0), 0)
+        own, where = np.unique(signature, return_index=True)
+        first[where] = [x not in seen for x in own.tolist()]
+        seen.update(own.tolist())
+        head = np.where(first, np.minimum(n, n - -(-8 * n // 10) + 1 + n // COMPANY), 0)
         place = np.arange(len(grams)) - np.repeat(bounds[:-1], n)
         in_head = place < np.repeat(head, n)
         in_rest = ~in_head & np.repeat(first, n)
@@ -88,6 +94,13 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.
         ], names=["id", "n_shingles", "signature", "head", "rest"])
 
 
+def _in_clusters(batches: Iterator[pa.RecordBatch], members) -> Iterator[pa.RecordBatch]:
+    """Rows whose set may belong to a cluster."""
+    for batch in batches:
+        one, two = filter_places(batch.column(0).to_numpy().view(np.uint64))
+        yield batch.filter(pa.array(members.value[one] & members.value[two]))
+
+
 def tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     """``(i, partners)``: every set with all sets that it overlaps by 80 % of their union.
 
@@ -195,26 +208,40 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ranks = (len(values) - by_value).astype(np.uint64)
     widespread = spark.sparkContext.broadcast((values[by_value], ranks))
     id_type = rows.schema["id"].dataType.simpleString()
-    sets = stored(rows.mapInArrow(
+    tables = Scratch(spark, "similar-groups")
+    sets = tables.store(rows.mapInArrow(
         partial(_ordered_sets, widespread=widespread),
-        f"id {id_type}, n_shingles int, signature long, head array<long>, rest binary"), "shingle-sets")
-
-    # The smaller of two linked sets has n - place >= (4 / 9) * (both lengths) at
-    # their first common entry; "reach" is the longest partner that allows.
-    entries = sets.where("size(head) > 0").select(
-        "signature", "n_shingles", F.posexplode("head").alias("place", "shingle")).select(
-        "shingle", "signature", "n_shingles",
-        F.expr("(9 * (n_shingles - place)) div 4 - n_shingles").alias("reach"))
-    by_length = Window.partitionBy("shingle").orderBy("n_shingles", "signature")
+        f"id {id_type}, n_shingles int, signature long, head array<long>, rest binary"), "sets")
+    texts = tables.store(sets.select("id", "n_shingles", "signature"), "texts")
+    whole = sets.where("size(head) > 0")
+
+    # Two linked sets are of similar length (n and 5 n / 4 at most), and their heads share more than
+    # the smaller one has in n / COMPANY.
+    # Lengths and places travel as one number.
+    size, place = F.expr("size_and_place >> 32"), F.expr("size_and_place & 4294967295")
+    by_length = Window.partitionBy("shingle").orderBy("size_and_place", "signature")
+    entries = whole.select("signature", "n_shingles", F.posexplode("head").alias("place", "shingle")).select(
+        "shingle", "signature", F.expr("(bigint(n_shingles) << 32) + place").alias("size_and_place"))
+    shared = tables.store(
+        entries.withColumn("close", F.coalesce(5 * F.lag(size).over(by_length) >= 4 * size, F.lit(False)))
+        .withColumn("close", F.col("close") | F.coalesce(F.lead("close").over(by_length), F.lit(False)))
+        .where("close").drop("close"), "shared")
+    enough = shared.groupBy("signature").agg(F.count_distinct("shingle").alias("n"), F.max(size).alias("size")) \
+        .where(f"n > 4 * size div {5 * COMPANY}").select("signature")
+    # The smaller of them has n - place >= (4 / 9) * (both lengths) at the first entry
+    # they share; "reach" is the longest partner that this allows.
     before = by_length.rowsBetween(Window.unboundedPreceding, -1)
     so_far = by_length.rowsBetween(Window.unboundedPreceding, 0)
-    runs = entries.withColumn("open", F.coalesce(F.max("reach").over(before) >= F.col("n_shingles"), F.lit(False)))
+    reach = F.floor((size - place) * 9 / 4) - size
+    runs = shared.join(enough, "signature").withColumn(
+        "open", F.coalesce(F.max(reach).over(before) >= size, F.lit(False)))
     heads = runs.withColumn("first", F.last(F.when(~F.col("open"), F.col("signature")), True).over(so_far))
     clusters = connected_components(heads.where("open").select(F.col("signature").alias("a"),
                                                                F.col("first").alias("b")))
+    tables.drop("shared")
 
-    members = clusters.join(sets.where("size(head) > 0").groupBy("signature").agg(
-        F.first("n_shingles").alias("n_shingles")), F.col("node") == F.col("signature"))
+    members = clusters.join(texts.groupBy("signature").agg(F.first("n_shingles").alias("n_shingles")),
+                            F.col("node") == F.col("signature"))
     blocks = members.groupBy("root").agg(
         F.expr(f"1 + sum(n_shingles) div {BLOCK_SHINGLES}").alias("n_blocks"))
     placed = (members.join(blocks, "root").select(
@@ -222,14 +249,16 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
         .select("root", "signature", "block", F.least("block", "other").alias("left"),
                 F.greatest("block", "other").alias("right")))
-    links = stored(placed.join(sets.where("size(head) > 0").select("signature", "head", "rest"), "signature")
-                   .groupBy("root", "left", "right")
-                   .applyInArrow(_joined, "signature long, linked long, n_links long"), "shingle-links")
+    clustered = whole.select("signature", "head", "rest").mapInArrow(
+        partial(_in_clusters, members=hash_filter(clusters, "node")), "signature long, head array<long>, rest binary")
+    links = tables.store(placed.join(clustered, "signature").groupBy("root", "left", "right")
+                         .applyInArrow(_joined, "signature long, linked long, n_links long"), "links")
+    tables.drop("sets")
 
     found = connected_components(links.select(F.col("signature").alias("a"), F.col("linked").alias("b")))
     found = found.join(links.groupBy("signature").agg(F.sum("n_links").alias("n_links")),
                        F.col("node") == F.col("signature")).select("signature", "root", "n_links")
-    labelled = sets.select("id", "n_shingles", "signature").join(found, "signature", "left") \
+    labelled = texts.join(found, "signature", "left") \
         .withColumn("root", F.coalesce("root", "signature"))
     smallest = labelled.where("root is not null").groupBy("root").agg(F.min("id").alias("component"))
     return labelled.join(smallest, "root", "left").select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.session import fresh_output_dir
@@ -19,6 +21,47 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job under names of their own, each dropped once it has served."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder, self._made = spark, fresh_output_dir(spark, job), set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name``, which must be new, and read it back."""
+        df.write.parquet(f"{self._folder}/{name}")
+        self._made.add(name)
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this object has written; nothing may read it any more."""
+        self._made.remove(name)
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+#: Bits of a filter; as a broadcast array it takes 16 MB on every executor, whatever it holds.
+FILTER_BITS = 1 << 24
+
+
+def filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of 64-bit hashes in a filter; a hash may be in the set only if both are set."""
+    last = np.uint64(FILTER_BITS - 1)
+    return hashes & last, (hashes >> np.uint64(32)) & last
+
+
+def hash_filter(rows: DataFrame, column: str) -> Broadcast:
+    """Broadcast a filter of fixed size for the hashes in ``column``.
+
+    It never misses one of them.  The more it holds, the more others it lets
+    through, so an exact join has to follow.
+    """
+    bits, last = np.zeros(FILTER_BITS, bool), FILTER_BITS - 1
+    for place in (F.col(column).bitwiseAND(last), F.shiftright(column, 32).bitwiseAND(last)):
+        bits[rows.select(place.cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy(int)] = True
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
 def remainder_of_id(divisor: int, id_col: str = "doc_id") -> Column:
     """crc32 of the id as text, modulo ``divisor``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % divisor

@@ -7,6 +7,8 @@ hash from two entries of one running total, so no Python loop runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -61,6 +63,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def pieces(batches: Iterator[pa.RecordBatch], column: int, size: int = 2 * PIECE) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of one are at most ``size`` bytes, or one row; bounds a task's memory."""
+    for batch in batches:
+        at = text_bytes(batch.column(column))[1]
+        first = 0
+        while first < len(batch):
+            end = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
+            yield batch.slice(first, end - first)
+            first = end
+
+
 def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the column in order, and the first word of each text (one more entry: the end).
 
