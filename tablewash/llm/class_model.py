@@ -145,14 +145,25 @@ def _fit_classes(documents: DataFrame, words: np.ndarray) -> np.ndarray:
     classes = np.full(len(words) + 1, _OTHER)
     classes[:len(core)] = near[:-1]
     if len(words) > len(core):
-        around = _dense(_count(documents, beside), (len(words), 2, _ALL))[len(core):]
-        joint = _dense(_count(documents, lambda x: near[_previous(core(x))] * _ALL + near[core(x)]),
-                       (_ALL, _ALL)) + 0.5
-        fit = around[:, 0] @ np.log(joint / joint.sum(0)) + around[:, 1] @ np.log(joint / joint.sum(1)[:, None]).T
-        classes[len(core):-1] = fit[:, :CLASSES].argmax(1)
+        joint = _dense(_count(documents, lambda x: near[_previous(core(x))] * _ALL + near[core(x)]), (_ALL, _ALL)) + 0.5
+        fit = np.concatenate([np.log(joint / joint.sum(0)), np.log(joint / joint.sum(1)[:, None]).T])[:, :CLASSES]
+        chosen = _count(documents, beside).withColumn("word", F.expr(f"code div {2 * _ALL}")).repartition("word") \
+            .mapInArrow(partial(_best_classes, fit=fit), "word long, class long").toPandas()
+        classes[chosen["word"]] = chosen["class"]
     return classes
 
 
+def _best_classes(batches: Iterator[pa.RecordBatch], fit: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Class of each word in the partition that suits the classes beside it best."""
+    rows = list(batches)
+    if rows:
+        code, n, word = (np.concatenate([r.column(k).to_numpy() for r in rows]) for k in range(3))
+        words, at = np.unique(word, return_inverse=True)
+        around = np.zeros((len(words), 2 * _ALL))
+        around[at, code % (2 * _ALL)] = n
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((around @ fit).argmax(1))], names=["word", "class"])
+
+
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Per text: both models' sums over its frequent words, and its other words for the join."""
     words, counts, classes, steps, share = shared.value
