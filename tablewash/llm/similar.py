@@ -29,7 +29,7 @@ WIDESPREAD = 1 << 16
 #: Shingles of one task of the exact join; larger clusters are joined block by block.
 BLOCK_SHINGLES = 4_000_000
 #: A set that links must share one in so many of its shingles within its compared entries.
-COMPANY = 20
+COMPANY = 25
 _TOP = np.uint64(1 << 63)
 
 
@@ -94,8 +94,8 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.
         ], names=["id", "n_shingles", "signature", "head", "rest"])
 
 
-def _in_clusters(batches: Iterator[pa.RecordBatch], members) -> Iterator[pa.RecordBatch]:
-    """Rows whose set may belong to a cluster."""
+def _may_be_in(batches: Iterator[pa.RecordBatch], members) -> Iterator[pa.RecordBatch]:
+    """Rows whose signature, their first column, the filter lets through."""
     for batch in batches:
         one, two = filter_places(batch.column(0).to_numpy().view(np.uint64))
         yield batch.filter(pa.array(members.value[one] & members.value[two]))
@@ -220,20 +220,21 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     # Lengths and places travel as one number.
     size, place = F.expr("size_and_place >> 32"), F.expr("size_and_place & 4294967295")
     by_length = Window.partitionBy("shingle").orderBy("size_and_place", "signature")
+    # 48 bits of a shingle do here: should two meet, they only add candidates.
     entries = whole.select("signature", "n_shingles", F.posexplode("head").alias("place", "shingle")).select(
-        "shingle", "signature", F.expr("(bigint(n_shingles) << 32) + place").alias("size_and_place"))
+        "signature", F.col("shingle").bitwiseAND((1 << 48) - 1).alias("shingle"), F.expr("(bigint(n_shingles) << 32) + place").alias("size_and_place"))
     shared = tables.store(
         entries.withColumn("close", F.coalesce(5 * F.lag(size).over(by_length) >= 4 * size, F.lit(False)))
         .withColumn("close", F.col("close") | F.coalesce(F.lead("close").over(by_length), F.lit(False)))
         .where("close").drop("close"), "shared")
-    enough = shared.groupBy("signature").agg(F.count_distinct("shingle").alias("n"), F.max(size).alias("size")) \
+    enough = shared.groupBy("signature").agg(F.count("*").alias("n"), F.max(size).alias("size")) \
         .where(f"n > 4 * size div {5 * COMPANY}").select("signature")
     # The smaller of them has n - place >= (4 / 9) * (both lengths) at the first entry
     # they share; "reach" is the longest partner that this allows.
     before = by_length.rowsBetween(Window.unboundedPreceding, -1)
     so_far = by_length.rowsBetween(Window.unboundedPreceding, 0)
     reach = F.floor((size - place) * 9 / 4) - size
-    runs = shared.join(enough, "signature").withColumn(
+    runs = shared.mapInArrow(partial(_may_be_in, members=hash_filter(enough, "signature")), shared.schema).withColumn(
         "open", F.coalesce(F.max(reach).over(before) >= size, F.lit(False)))
     heads = runs.withColumn("first", F.last(F.when(~F.col("open"), F.col("signature")), True).over(so_far))
     clusters = connected_components(heads.where("open").select(F.col("signature").alias("a"),
@@ -250,7 +251,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .select("root", "signature", "block", F.least("block", "other").alias("left"),
                 F.greatest("block", "other").alias("right")))
     clustered = whole.select("signature", "head", "rest").mapInArrow(
-        partial(_in_clusters, members=hash_filter(clusters, "node")), "signature long, head array<long>, rest binary")
+        partial(_may_be_in, members=hash_filter(clusters, "node")), "signature long, head array<long>, rest binary")
     links = tables.store(placed.join(clustered, "signature").groupBy("root", "left", "right")
                          .applyInArrow(_joined, "signature long, linked long, n_links long"), "links")
     tables.drop("sets")
