@@ -30,9 +30,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """
     row = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     groups = similar.similar_groups(docs.select(row.alias("row"), "text"), id_col="row")
-    others = groups.where("row <> component_id").select("row.file", "row.place")
+    others = groups.where("row <> component_id").select(F.col("row.file").alias("_other_file"),
+                                                        F.col("row.place").alias("_other_place"))
     placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    return placed.join(others, (F.col("_file") == F.col("file")) & (F.col("_place") == F.col("place")), "left_anti") \
+    return placed.join(others, (F.col("_file") == F.col("_other_file")) & (F.col("_place") == F.col("_other_place")), "left_anti") \
         .drop("_file", "_place")
 
 
@@ -46,14 +47,18 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring the sources to their target weights: texts repeat, and the last one of a source may be cut."""
-    mix = mixing.mixed(docs.withColumn("size", mixing.word_count()))
-    taken = mixing.taken_texts(mix)
-    return taken.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    rows = docs.select("doc_id", "source", "text", mixing.word_count().alias("size"), others.alias("document"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return mixing.taken_texts(mixing.mixed(rows)).select(
+        [changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``: 24 shards of equal row counts and equal mixture."""
-    return sharding.sharded(docs, 24)
+    """Add ``shard`` and ``slot``, in place of columns of these names: 24 shards of equal row counts and mixture."""
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    return sharding.sharded(rows, 24).select(
+        *[F.col("document")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
 STAGES = [

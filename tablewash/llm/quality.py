@@ -107,6 +107,18 @@ def _tree(slope: np.ndarray, weight: np.ndarray, splits: int) -> np.ndarray:
     return out
 
 
+def _pair_tree(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """A tree over two measures: the cut of the first that lets cuts of the second on either side explain most."""
+    best, most = np.zeros(slope.shape), 0.0
+    for cut in range(1, len(slope)):
+        step = np.concatenate([np.tile(_tree(slope[part].sum(0), weight[part].sum(0), 1), (n, 1)) for part, n in
+                               ((slice(None, cut), cut), (slice(cut, None), len(slope) - cut))])
+        won = float((slope * step - weight * step ** 2 / 2).sum())
+        if won > most:
+            best, most = step, won
+    return best
+
+
 def fit_additive(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     """Boost the lookup tables on rows of measures ``x`` with labels ``y`` (0 or 1)."""
     share = (y.sum() + 1) / (len(y) + 2)
@@ -143,11 +155,7 @@ def fit_additive(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     for _ in range(ROUNDS // 3):
         for (i, j), table in zip(model.pairs, model.pair_tables):
             slope, weight = (s.reshape(table.shape) for s in sums(coarse[i] * width[j] + coarse[j], table.size))
-            rows = _tree(slope.sum(1), weight.sum(1), 1)  # cut one measure, then the other on either side
-            step = np.zeros(table.shape)
-            for side in np.unique(rows):
-                part = rows == side
-                step[part] = RATE * _tree(slope[part].sum(0), weight[part].sum(0), 1)
+            step = RATE * _pair_tree(slope, weight)
             table += step
             total += step[coarse[i], coarse[j]]
     return model
