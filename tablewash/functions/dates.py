@@ -33,19 +33,21 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug",
 DATE_HINT = (r"(?i)\d{1,4}[-/.]\d{1,2}[-/.]\d{1,4}|\d{8}|"
              + "|".join(MONTH_ABBREVIATIONS))
 
-_MONTH = "(?i:" + "|".join(MONTH_NAMES + tuple(m for m in MONTH_ABBREVIATIONS if m != "may")) + ")"
-_TIME = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2})?)?$"
+_NAME = "(?i:" + "|".join(MONTH_NAMES) + ")"
+_SHORT = "(?i:" + "|".join(MONTH_ABBREVIATIONS) + ")"
+_YEAR = r"(?!0000)\d{4}"
+_TIME = r"(?:[ T]\d{1,2}:[0-5]\d(?::[0-5]\d)?)?$"
 
 # Each form: anchored pattern, then which digit run (1-based, in order of
 # appearance) holds year, month and day; 0 means "from the month name" and
 # None "from fixed positions" (YYYYMMDD).  The time, when present, is always
 # the last two or three digit runs.
 _FORMS = (
-    (r"^\d{4}([-/.])\d{1,2}\1\d{1,2}" + _TIME, 1, 2, 3, False),
-    (r"^\d{8}" + _TIME, None, None, None, False),
-    (r"^\d{1,2}([-/.])\d{1,2}\1\d{4}" + _TIME, 3, 1, 2, True),
-    (r"^" + _MONTH + r" \d{1,2},? \d{4}" + _TIME, 2, 0, 1, False),
-    (r"^\d{1,2}([ -])" + _MONTH + r"\1\d{4}" + _TIME, 2, 0, 1, False),
+    (rf"^{_YEAR}([-/.])\d{{1,2}}\1\d{{1,2}}" + _TIME, 1, 2, 3, False),
+    (rf"^{_YEAR}\d{{4}}" + _TIME, None, None, None, False),
+    (rf"^\d{{1,2}}([-/.])\d{{1,2}}\1{_YEAR}" + _TIME, 3, 1, 2, True),
+    (rf"^(?:{_NAME} \d{{1,2}},|{_SHORT} \d{{1,2}},?) {_YEAR}" + _TIME, 2, 0, 1, False),
+    (rf"^(?:\d{{1,2}} (?:{_NAME}|{_SHORT}) |\d{{1,2}}-{_SHORT}-){_YEAR}" + _TIME, 2, 0, 1, False),
 )
 
 
@@ -74,14 +76,13 @@ def parse_datetime(c) -> Column:
 
     Per value: a few anchored pattern tests (the first that matches wins),
     one extraction of all digit runs, and ``try_make_timestamp_ntz``, which
-    returns NULL for impossible dates.  Texts longer than any date form, or
-    not starting with a letter or digit, are rejected before any regex.
+    returns NULL for impossible dates.
     """
     return _parse_trimmed(trim_ws(_col(c)))
 
 
 def _parse_trimmed(s: Column) -> Column:
-    plausible = (F.length(s) <= 40) & s.rlike("^[0-9A-Za-z]")
+    plausible = s.rlike("^[0-9A-Za-z]")
     runs_expr = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
     return F.when(plausible, let(runs_expr, lambda runs: _from_runs(s, runs)))
 

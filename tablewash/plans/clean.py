@@ -172,7 +172,7 @@ def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
             rename = dict(zip(raw, names))
             mask_map = {rename.get(c, c): list(v) for c, v in masking_columns.items()}
         else:
-            mask_map = sensitive.detect_sensitive(deduped, order_col=order_col)
+            mask_map = sensitive.detect_sensitive(deduped, order_col=order_col, sample_size=None)
 
     progress(3)
     exclude_types = set(mask_map) | ({order_col} if order_col else set())

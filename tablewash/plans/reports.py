@@ -74,7 +74,7 @@ def dataset_context(df: DataFrame, report: dict, score: DataFrame | None = None,
         for r in profile.describe_numeric(df, numeric).collect():
             for metric in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"):
                 rows.append(("statistics", r["column"], metric, None if r[metric] is None else str(r[metric])))
-    for r in profile.text_summary(df, 10).collect():
+    for r in profile.text_summary(df, len(df.columns)).collect():
         rows += [("text", r["column"], "n_distinct", str(r["n_distinct"])),
                  ("text", r["column"], "n_missing", str(r["n_missing"]))]
     if score is not None:

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 #: Session settings the jobs are written for.  AQE re-plans joins and
 #: coalesces small shuffles at runtime; UTC keeps timestamp arithmetic free of
@@ -80,14 +79,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count shows it is small enough.
-
-    Beyond the bound the join is left to the planner (sort-merge with AQE skew
-    splitting), so a lookup table that grows with the data never overruns
-    executor memory.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    return big.join(side, on=on, how=how)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors rise."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)

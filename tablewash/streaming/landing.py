@@ -26,6 +26,7 @@ from tablewash.plans.clean import CleaningPlan, fit_cleaning
 from tablewash.schema import EMPLOYEE_COLUMNS
 from tablewash.sources import api_json
 from tablewash.sources.html_tables import html_table_cells
+from tablewash.session import path_exists
 
 #: Fixed column-to-category map of the landing mask.
 LANDING_MASKS = {"employee_name": ["name"], "phone": ["phone"], "email": ["email"],
@@ -52,10 +53,7 @@ def run_available(stream: DataFrame, checkpoint: str, handle_batch, output_mode:
 
 
 def _read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -187,10 +185,8 @@ def stream_clean(spark: SparkSession, landing: str, out: str, checkpoint: str, s
     def plan_for(batch_id: int, batch: DataFrame) -> CleaningPlan:
         version = batch_id // refit_every
         path = f"{out}/plans/version={version}"
-        try:
+        if path_exists(spark, f"{path}/_SUCCESS"):
             return CleaningPlan.from_json(spark.read.text(path).first()[0])
-        except Exception:
-            pass
         if version == 0:
             plan = fit(initial)
         else:

@@ -72,3 +72,12 @@ def test_standard_names():
     raw = ["  Employee Name  ", "Salary  ( $ )", "Is Active?", "a b", "a_b", "a_b_1", "", "col@#1", "姓名", "A   B   C"]
     assert standard_names(raw) == ["employee_name", "salary", "is_active", "a_b", "a_b_1", "a_b_1_1",
                                    "unnamed_column", "col1", "姓名", "a_b_c"]
+
+
+def test_dates_outside_the_accepted_forms_are_null(spark):
+    from tablewash.functions.dates import parse_datetime
+
+    texts = ["March 5 2022", "5-March-2022", "2022-03-05 10:30:60", "0000-01-01", "2022-02-30"]
+    good = ["March 5, 2022", "Mar 5 2022", "5 March 2022", "5-Mar-2022", "May 5 2022", "13/05/2022", "20220305 7:05"]
+    df = spark.createDataFrame([(t,) for t in texts + good], "t string").select("t", parse_datetime("t").alias("d"))
+    assert {r.t for r in df.where("d is null").collect()} == set(texts)
