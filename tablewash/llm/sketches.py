@@ -18,6 +18,8 @@ SMALL = 128
 #: Documents that are put in order together when each is matched with its neighbour.
 NEIGHBOURS = 500
 _SEGMENTS = 64
+#: Blocks, of some 40 bytes each, up to which their first rows are looked up by broadcast; beyond, the planner decides.
+SMALL_TABLE = 1_000_000
 _BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -89,6 +91,8 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     starts = starts.select(F.col("_block").alias("own"), F.col("f.doc_id").alias("first_id"),
                            (-F.col("f.order")).cast("long").alias("first_order"),
                            F.coalesce(F.lead("_block").over(upward), lowest).alias("above"))
+    if _SEGMENTS * (width + 1) <= SMALL_TABLE:
+        starts = F.broadcast(starts)
     borders = (rows.join(starts, F.expr("_block = own and doc_id <=> first_id and _order = first_order"))
                .dropDuplicates(["own"]).withColumn("_block", F.col("above")).withColumn("_extra", F.lit(True))
                .select(rows.columns))
