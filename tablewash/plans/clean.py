@@ -9,9 +9,8 @@ of its own at apply time (see :mod:`tablewash.operators.sequence_fill`).
 
 Deliberate choices where a literal reading of the original behaviour would
 break on real data: boolean columns are filled with their mode (not a
-median); with masking on, personal columns are found before type detection
-and kept as text, so phone and identity numbers are neither retyped nor
-capped; a given masking map is translated through the renaming; the
+median); personal columns are found before type detection and kept as text,
+so phone and identity numbers are neither retyped nor capped; a given masking map is translated through the renaming; the
 "drop rows" date strategy really drops rows.
 """
 
@@ -110,8 +109,8 @@ class CleaningPlan:
             if how == "drop_rows":
                 data = data.where(F.col(c).isNotNull())
             elif self.order_col:
-                filled = fill_in_order(data.select(self.order_col, c), self.order_col, F.col(c), how)
-                data = data.drop(c).join(filled.withColumnRenamed("value", c), self.order_col, "left")
+                filled = fill_in_order(data, self.order_col, F.col(c), how, whole_rows=True)
+                data = filled.select(*[F.col("value" if x == c else f"row.{x}").alias(x) for x in data.columns])
         if self.masking:
             data = sensitive.mask_columns(data, self.masking)
         return data
@@ -131,15 +130,17 @@ def _kind_of(df: DataFrame, c: str) -> str:
 def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
                  numeric_strategy: str = "median", categorical_strategy: str = "mode",
                  datetime_strategy: str = "interpolate", drop_threshold: float = 0.6,
-                 outlier_method: str = "cap", iqr_multiplier: float = 1.5, exclude_cols=(),
+                 outlier_method: str = "cap", iqr_multiplier: float = 1.5, exclude_cols=(), untyped_cols=(),
                  enable_masking: bool = False, masking_columns: dict | None = None,
-                 progress_callback=None) -> tuple[CleaningPlan, dict]:
+                 unique_rows_path: str | None = None, progress_callback=None) -> tuple[CleaningPlan, dict]:
     """Fit every step on ``df`` and return (plan, report).
 
     ``order_col`` names the landing order (kept first among duplicates, and
     the sequence for date interpolation); ``compare`` lists the columns that
     decide equality of rows (default: all but ``order_col``).  Column names
-    in both refer to the standardised names.
+    in both refer to the standardised names.  ``untyped_cols`` keep their type.
+    With ``unique_rows_path`` the de-duplicated rows are written there, for
+    ``CleaningPlan.apply(..., deduplicated=True)`` to use again.
     """
     total = len(STEPS) if enable_masking else len(STEPS) - 1
 
@@ -160,22 +161,25 @@ def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
     prepared = plan.prepared(df)
 
     progress(2)
-    deduped = plan.deduplicated(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = plan.deduplicated(prepared)
+    if unique_rows_path:
+        deduped.write.parquet(unique_rows_path)
+        deduped = df.sparkSession.read.parquet(unique_rows_path)
+    else:
+        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
     n_before, _ = missing_counts(prepared, [])
     n_after = deduped.count()
     report["duplicates_removed"] = n_before - n_after
     report["original_shape"] = [n_before, len(raw)]
 
-    mask_map = {}
-    if enable_masking:
-        if masking_columns:
-            rename = dict(zip(raw, names))
-            mask_map = {rename.get(c, c): list(v) for c, v in masking_columns.items()}
-        else:
-            mask_map = sensitive.detect_sensitive(deduped, order_col=order_col, sample_size=None)
+    personal = sensitive.detect_sensitive(deduped, order_col=order_col, sample_size=None)
+    mask_map = personal if enable_masking else {}
+    if enable_masking and masking_columns:
+        rename = dict(zip(raw, names))
+        mask_map = {rename.get(c, c): list(v) for c, v in masking_columns.items()}
 
     progress(3)
-    exclude_types = set(mask_map) | ({order_col} if order_col else set())
+    exclude_types = {*personal, *mask_map, *untyped_cols, *([order_col] if order_col else [])}
     tplan = types.fit_types(deduped, exclude=exclude_types)
     plan.types = tplan.to_dict()
     report["type_conversions"] = {c: {"original": v.original_type, "converted_to": v.converted_to,
