@@ -36,7 +36,7 @@ def normalized_roster(df: DataFrame, columns=STRING_EMPLOYEE_COLUMNS) -> DataFra
     return df.select(*[normalize_text(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def _numeric_values(df: DataFrame) -> dict:
+def numeric_values(df: DataFrame) -> dict:
     return {"age": nan_to_null(F.col("age").cast("double")),
             "performance_rating": nan_to_null(F.col("performance_rating").cast("double"))}
 
@@ -255,7 +255,7 @@ def apply_detected_types(spark, tables_dir, out_dir: str | None = None):
 
 def _numeric_fill(spark, tables_dir, strategy):
     df = roster(spark, tables_dir)
-    values = _numeric_values(df)
+    values = numeric_values(df)
     fills = missing.numeric_fill_values(df, values, strategy)
     return df.select("row_id",
                      F.coalesce(values["age"], F.lit(fills["age"]).cast("double")).alias("age"),
@@ -330,45 +330,45 @@ def back_fill(spark, tables_dir):
 # ---------------------------------------------------------------- outliers
 
 
-def _fit_roster_outliers(df, quantiles="exact"):
-    return outliers.fit_outliers(df, _numeric_values(df), quantiles=quantiles)
+def fit_roster_outliers(df, quantiles="exact"):
+    return outliers.fit_outliers(df, numeric_values(df), quantiles=quantiles)
 
 
 def iqr_bounds(spark, tables_dir):
     """Exact quartiles and 1.5 IQR fences of age and rating."""
     df = roster(spark, tables_dir)
-    return outliers.iqr_bounds_frame(_fit_roster_outliers(df), spark)
+    return outliers.iqr_bounds_frame(fit_roster_outliers(df), spark)
 
 
 def iqr_bounds_approx(spark, tables_dir):
     """Quartiles from a bounded-memory sketch (rank error at most 1/10000 of the rows)."""
     df = roster(spark, tables_dir)
-    return outliers.iqr_bounds_frame(_fit_roster_outliers(df, "approx"), spark)
+    return outliers.iqr_bounds_frame(fit_roster_outliers(df, "approx"), spark)
 
 
 def outlier_report(spark, tables_dir):
     """Values outside the fences per numeric column, and whether the column is capped."""
     df = roster(spark, tables_dir)
-    return outliers.outlier_report_frame(_fit_roster_outliers(df), spark)
+    return outliers.outlier_report_frame(fit_roster_outliers(df), spark)
 
 
 def cap_outliers(spark, tables_dir):
     """Ages and ratings clipped to their fences (NaN read as NULL, no fill)."""
     df = roster(spark, tables_dir)
-    plan = _fit_roster_outliers(df)
-    capped = plan.cap(_numeric_values(df))
+    plan = fit_roster_outliers(df)
+    capped = plan.cap(numeric_values(df))
     return df.select("row_id", capped["age"].alias("age"), capped["performance_rating"].alias("rating"))
 
 
 def remove_outlier_rows(spark, tables_dir):
     """Rows with an age or rating outside its fences removed."""
     df = roster(spark, tables_dir)
-    plan = _fit_roster_outliers(df)
-    return df.where(~plan.out_of_fence(_numeric_values(df)))
+    plan = fit_roster_outliers(df)
+    return df.where(~plan.out_of_fence(numeric_values(df)))
 
 
 def _box_values(df):
-    values = _numeric_values(df)
+    values = numeric_values(df)
     values["salary"] = nan_to_null(parse_number(F.col("salary")))
     return values
 

@@ -221,27 +221,23 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[tuple[float, float]]:
 def histogram(df: DataFrame, values: dict[str, Column], bins: int = 25) -> DataFrame:
     """Counts in equal-width bins over each column's own range, empty bins included.
 
-    A first job finds each column's range; a second counts every bin of every
-    column at once with conditional sums (no shuffle of the rows).
+    A first job finds each column's range; a second numbers every value's bin
+    and counts by (column, bin), so a few rows per task are exchanged.
     """
-    spark: SparkSession = df.sparkSession
-    aggs = []
-    for i, v in enumerate(values.values()):
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    rng = df.agg(*aggs).first()
-    count_aggs = []
-    plan = []
-    for i, (c, v) in enumerate(values.items()):
-        lo, hi = rng[f"lo{i}"], rng[f"hi{i}"]
-        if lo is None:
-            continue
-        edges = bin_edges(lo, hi, bins)
-        for b, (a, z) in enumerate(edges):
-            cond = (v >= F.lit(a)) & (v < F.lit(z))
-            if b == bins - 1:
-                cond = (v >= F.lit(a)) & (v <= F.lit(max(z, hi)))
-            count_aggs.append(_count_true(cond).alias(f"c{i}_{b}"))
-            plan.append((c, b, a, z, f"c{i}_{b}"))
-    counts = df.agg(*count_aggs).first() if count_aggs else None
-    rows = [(c, b, a, z, counts[key] or 0) for c, b, a, z, key in plan]
-    return spark.createDataFrame(rows, "column string, bin int, lo double, hi double, count bigint")
+    ranges = df.agg(*[F.struct(F.min(v), F.max(v)).alias(f"r{i}") for i, v in enumerate(values.values())]).first()
+    edges = {c: bin_edges(lo, hi, bins) for c, (lo, hi) in zip(values, ranges) if lo is not None}
+    if not edges:
+        return df.sparkSession.createDataFrame([], "column string, bin int, lo double, hi double, count bigint")
+
+    def number(v: Column, of: list[tuple[float, float]]) -> Column:
+        """The bin of a value by its width, put right by one where rounding crossed an edge."""
+        lows = F.array(*[F.lit(a) for a, _ in of])
+        near = F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor((v - of[0][0]) / (of[0][1] - of[0][0])))).cast("int")
+        return F.when(v.isNull(), None).when(v < F.get(lows, near), near - 1).when(v >= F.get(lows, near + 1), near + 1).otherwise(near)
+
+    placed = F.array(*[F.struct(F.lit(c).alias("column"), number(values[c], e).alias("bin")) for c, e in edges.items()])
+    counted = df.select(F.explode(placed).alias("p")).where("p.bin is not null").groupBy("p.column", "p.bin").count()
+    every = df.sparkSession.createDataFrame([(c, b, a, z) for c, e in edges.items() for b, (a, z) in enumerate(e)],
+                                            "column string, bin int, lo double, hi double")
+    return every.join(counted, ["column", "bin"], "left").select(
+        "column", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).alias("count"))
