@@ -18,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.tables import filter_places, hash_filter, stored
+from tablewash.llm.tables import filter_places, hash_filter
 from tablewash.llm.words import PUNCTUATION, mix, owners, pieces, word_hashes
+from tablewash.tables import stored
 
 MASKS = ("111111", "1110111", "111010011")
 #: Words in a row that are compared, and how many of them must be equal (in proportion for shorter items).

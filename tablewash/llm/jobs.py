@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewash.llm import (class_model, decontaminate, language, mixing, pseudonyms, quality, sharding, similar, sketches,
                             token_counts)
-from tablewash.llm.tables import remainder_of_id, stored
+from tablewash.llm.tables import remainder_of_id
 from tablewash.session import read_table
+from tablewash.tables import stored
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

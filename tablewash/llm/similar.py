@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.components import connected_components
-from tablewash.llm.tables import Scratch, filter_places, hash_filter
+from tablewash.llm.tables import filter_places, hash_filter
 from tablewash.llm.words import mix, pieces, shingles, word_hashes
+from tablewash.operators.components import connected_components
+from tablewash.tables import Scratch
 
 #: Widespread shingles that are told apart in the shared order (8 bytes each on
 #: every executor).  The list only makes the order better; any list gives the same links.

@@ -1,45 +1,12 @@
-"""Small helpers for jobs that keep an intermediate result as a table."""
+"""Small helpers of the training-text jobs: filters of fixed size and hashes of ids."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.session import fresh_output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Later steps then read the same rows however often they run, also after an
-    executor is lost.
-    """
-    path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-class Scratch:
-    """Intermediate tables of one job under names of their own, each dropped once it has served."""
-
-    def __init__(self, spark: SparkSession, job: str):
-        self._spark, self._folder, self._made = spark, fresh_output_dir(spark, job), set()
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name``, which must be new, and read it back."""
-        df.write.parquet(f"{self._folder}/{name}")
-        self._made.add(name)
-        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
-
-    def drop(self, name: str) -> None:
-        """Delete a table that this object has written; nothing may read it any more."""
-        self._made.remove(name)
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 #: Bits of a filter; as a broadcast array it takes 16 MB on every executor, whatever it holds.
 FILTER_BITS = 1 << 24
 
