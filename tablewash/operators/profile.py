@@ -240,4 +240,4 @@ def histogram(df: DataFrame, values: dict[str, Column], bins: int = 25) -> DataF
     every = df.sparkSession.createDataFrame([(c, b, a, z) for c, e in edges.items() for b, (a, z) in enumerate(e)],
                                             "column string, bin int, lo double, hi double")
     return every.join(counted, ["column", "bin"], "left").select(
-        "column", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).alias("count"))
+        "column", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).alias("count")).orderBy("column", "bin")
