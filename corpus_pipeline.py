@@ -16,8 +16,13 @@ from tablewash.tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, or no letter in it."""
+    """Drop documents in which no language can be told: no text, or no letter in it.
+
+    A corpus without language labels loses the same documents and no others.
+    """
     model = language.fit(docs)
+    if not model[0]:
+        return docs.where(language.has_letter(F.col("text")))
     return docs.withColumn("_language", language.predicted(model, F.col("text"))) \
         .where(F.col("_language.lang_pred") != language.UNDETERMINED).drop("_language")
 

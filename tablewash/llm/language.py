@@ -93,6 +93,11 @@ def fit(documents: DataFrame, text_col: str = "text", label_col: str = "lang") -
     return languages, (landmarks.T @ weights).astype(np.float32)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether the text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predicted(model: tuple[list[str], np.ndarray], text: Column) -> Column:
     """``struct(lang_pred, score)`` of each text by a fitted model.
 
@@ -113,4 +118,4 @@ def predicted(model: tuple[list[str], np.ndarray], text: Column) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
+    return F.when(has_letter(text), predict(text)).otherwise(unknown)

@@ -164,9 +164,9 @@ def test_class_scores(spark, rows):
 def test_pipeline_runs_on_odd_and_empty_tables(spark, rows, tmp_path):
     import corpus_pipeline
 
-    for name, docs in (("odd", rows), ("empty", [])):
+    for name, docs, lang in (("odd", rows, "x"), ("unlabelled", rows, None), ("empty", [], "x")):
         folder = f"{tmp_path}/{name}"
-        spark.createDataFrame(docs, DOCS).withColumns({"lang": F.lit("x"), "key": F.lit(1), "size": F.lit(2)}) \
+        spark.createDataFrame(docs, DOCS).withColumns({"lang": F.lit(lang).cast("string"), "key": F.lit(1), "size": F.lit(2)}) \
             .write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame([(1, prose(61, 40))], "item_id long, text string") \
             .write.parquet(f"{folder}/benchmark.parquet")
