@@ -3,7 +3,7 @@
 A fingerprint keeps every hash of a run of five words that lies below a fixed
 fraction of the hash range, so the fingerprint of joined texts is the union of
 theirs, and a short text's part in a long one can be read off.  Texts with few
-runs keep all of them and are compared on the fixed fraction with larger ones.
+distinct runs keep all of them and are compared on the fixed fraction with larger ones.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 #: One in so many hashes is kept.
 FRACTION = 8
-#: Texts with fewer runs keep all.
+#: Texts with fewer distinct runs keep all.
 SMALL = 128
 #: Documents that are put in order together when each is matched with its neighbour.
 NEIGHBOURS = 500
@@ -35,9 +35,8 @@ def sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
         "transform(sequence(0, size(_w) - 5), i -> shiftrightunsigned("
         "xxhash64(_w[i], _w[i + 1], _w[i + 2], _w[i + 3], _w[i + 4]), 32)) end")
     return (rows.withColumn("_w", F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
-            .withColumn("_w", runs)
-            .withColumn(name, F.array_sort(F.array_distinct(
-                F.when(F.size("_w") < SMALL, F.col("_w")).otherwise(_sampled(F.col("_w"))))))
+            .withColumn("_w", runs).withColumn("_w", F.array_distinct("_w"))
+            .withColumn(name, F.array_sort(F.when(F.size("_w") < SMALL, F.col("_w")).otherwise(_sampled(F.col("_w")))))
             .drop("_w"))
 
 

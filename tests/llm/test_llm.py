@@ -127,6 +127,15 @@ def test_next_row_and_likeness(spark):
     assert all(r.self == 1.0 for r in got.values())
 
 
+def test_sketch_of_repeated_lines_keeps_every_run(spark):
+    texts = [" ".join([prose(71, 20)] * 30), " ".join([prose(72, 20)] * 30), "again " * 500, "other " * 500]
+    df = sketches.sketch(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "s")
+    kept = {r.doc_id: len(r.s) for r in df.collect()}
+    assert kept == {k: len({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}) for k, t in enumerate(texts)}
+    pairs = df.alias("a").join(df.alias("b"), F.expr("a.doc_id < b.doc_id"))
+    assert {r[0] for r in pairs.select(sketches.likeness(F.col("a.s"), F.col("b.s"))).collect()} == {0.0}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data for this test; the second card number fails its check digit.
     text = "Card 4111 1111 1111 1111, not 4111111111111112, born 1987-03-05, leap 2000-02-29, 078-05-1120, " \
