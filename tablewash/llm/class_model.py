@@ -2,6 +2,8 @@
 
 Words belong to classes found by exchange: starting from any assignment, each
 word moves to the class that makes the corpus's class pairs most predictable.
+The most frequent words settle first, among themselves; then all words of the
+corpus move, sweep by sweep, until few still do or ``SWEEPS`` are done.
 A word's probability is that of its class after the previous word's class,
 times its share of its class.  All counts are taken over the whole corpus.
 """
@@ -18,18 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.words import pieces, word_hashes
-from tablewash.tables import stored
+from tablewash.tables import Scratch, stored
 
-#: Words with a class of their own choice, the most frequent ones; all others share one class.
+#: Most frequent words, whose classes every scoring task holds; those of all others are joined.
 FREQUENT = 1 << 16
 #: The most frequent of these, whose classes are settled first, among themselves.
 CORE = 1000
 CLASSES = 32
 SWEEPS = 8
+#: Sweeps over all words end when words with a smaller share of the tokens move.
+FEW = 0.01
 #: Added to every word's count, and to one unseen word's, where words share out a probability.
 UNSEEN = 0.1
 _END = np.uint64(1)
-#: Classes of all other words and of the end of a text.
+#: Classes of words without one (yet) and of the end of a text.
 _OTHER, _STOP = CLASSES, CLASSES + 1
 _ALL = CLASSES + 2
 
@@ -125,65 +129,106 @@ def exchange(pairs: np.ndarray, fixed: dict[int, int]) -> np.ndarray:
     return classes
 
 
-def _fit_classes(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Class of every frequent word (and, last, of all others)."""
-    core = _Words(words[:CORE])
-    every = _Words(words)
+def _pairs(documents: DataFrame) -> DataFrame:
+    """How often each word stands before each other one in the whole corpus."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 0):
+            words, x = np.unique(_sequence(batch.column(0))[0], return_inverse=True)
+            codes, n = np.unique(_previous(x) * len(words) + x, return_counts=True)
+            words = words.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words[codes // len(words)]), pa.array(words[codes % len(words)]),
+                                              pa.array(n)], names=["before", "after", "n"])
+
+    return documents.select("text").mapInArrow(counted, "before long, after long, n long") \
+        .groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+def _core_classes(documents: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Class of each of the most frequent words, by exchange among them."""
+    core = _Words(words)
     width = len(core) + 1
     end = int(core(np.array([_END]))[0])
     fixed = {len(core): _OTHER} | ({end: _STOP} if end < len(core) else {})
-    near = exchange(_dense(_count(documents, lambda x: _previous(core(x)) * width + core(x)), (width, width)), fixed)
-
-    def beside(x):
-        """Each further word with the class before it and the class after it."""
-        word, kind = every(x), near[core(x)]
-        following = np.concatenate([kind[1:], kind[:1]])
-        further = (word >= len(core)) & (word < len(every))
-        codes = word[further] * (2 * _ALL)
-        return np.concatenate([codes + _previous(kind)[further], codes + _ALL + following[further]])
-
-    classes = np.full(len(words) + 1, _OTHER)
-    classes[:len(core)] = near[:-1]
-    if len(words) > len(core):
-        joint = _dense(_count(documents, lambda x: near[_previous(core(x))] * _ALL + near[core(x)]), (_ALL, _ALL)) + 0.5
-        fit = np.concatenate([np.log(joint / joint.sum(0)), np.log(joint / joint.sum(1)[:, None]).T])[:, :CLASSES]
-        chosen = _count(documents, beside).withColumn("word", F.expr(f"code div {2 * _ALL}")).repartition("word") \
-            .mapInArrow(partial(_best_classes, fit=fit), "word long, class long").toPandas()
-        classes[chosen["word"]] = chosen["class"]
-    return classes
+    return exchange(_dense(_count(documents, lambda x: _previous(core(x)) * width + core(x)), (width, width)), fixed)[:-1]
+
+
+def _fit_classes(documents: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``(word, n, class)`` of every word of ``counts``, and how often each class stands before each other one."""
+    spark = documents.sparkSession
+    scratch = Scratch(spark, "word-classes")
+    core = counts.orderBy(F.desc("n"), "word").limit(CORE).toPandas()["word"].to_numpy(np.int64)
+    settled = spark.createDataFrame(list(zip(core.tolist(), _core_classes(documents, core.view(np.uint64)).tolist())),
+                                    "word long, class long")
+    first = F.when(F.col("word") == int(_END), _STOP).otherwise(F.coalesce("class", F.lit(_OTHER))).cast("long")
+    classes = scratch.store(counts.join(F.broadcast(settled), "word", "left").select("word", "n", first.alias("class")),
+                            "classes-0")
+    pairs = scratch.store(_pairs(documents), "pairs")
+    tokens, moved = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], None
+    for sweep in range(SWEEPS + 1):
+        near = classes.select(F.col("word").alias("near"), F.col("class").alias("code"))
+        following = pairs.join(near, F.col("after") == F.col("near")).select(
+            F.col("before").alias("word"), (F.col("code") + _ALL).alias("code"), F.col("n").alias("times"))
+        preceding = pairs.join(near, F.col("before") == F.col("near")).select(
+            F.col("after").alias("word"), "code", F.col("n").alias("times"))
+        beside = scratch.store(following.union(preceding).groupBy("word", "code").agg(F.sum("times").alias("times"))
+                               .join(classes, "word").select("word", "code", "times", "n", "class"), f"beside-{sweep}")
+        joint = _dense(beside.where(F.col("code") >= _ALL)
+                       .groupBy((F.col("class") * _ALL + F.col("code") - _ALL).alias("code"))
+                       .agg(F.sum("times").alias("n")), (_ALL, _ALL))
+        if sweep == SWEEPS or moved is not None and moved <= FEW * tokens:
+            break
+        likely = joint + 0.5
+        fit = np.concatenate([np.log(likely / likely.sum(0)), np.log(likely / likely.sum(1)[:, None]).T])[:, :CLASSES]
+        better = scratch.store(beside.repartition("word").mapInArrow(
+            partial(_best_classes, fit=fit), "word long, n long, class long, moved boolean"), f"classes-{sweep + 1}")
+        moved = better.where("moved").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        classes = better.drop("moved")
+        scratch.drop(f"beside-{sweep}")
+        scratch.drop(f"classes-{sweep}")
+    scratch.drop("pairs")
+    return classes, joint
 
 
 def _best_classes(batches: Iterator[pa.RecordBatch], fit: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Class of each word in the partition that suits the classes beside it best."""
+    """Class of each word in the partition that suits the classes beside it best; the end of a text keeps its own."""
     rows = list(batches)
     if rows:
-        code, n, word = (np.concatenate([r.column(k).to_numpy() for r in rows]) for k in range(3))
-        words, at = np.unique(word, return_inverse=True)
+        word, code, times, n, old = (np.concatenate([r.column(k).to_numpy() for r in rows]) for k in range(5))
+        words, first, at = np.unique(word, return_index=True, return_inverse=True)
         around = np.zeros((len(words), 2 * _ALL))
-        around[at, code % (2 * _ALL)] = n
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((around @ fit).argmax(1))], names=["word", "class"])
+        around[at, code] = times
+        old = old[first]
+        new = np.where(old == _STOP, _STOP, (around @ fit).argmax(1))
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n[first]), pa.array(new), pa.array(new != old)],
+                                         names=["word", "n", "class", "moved"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Per text: both models' sums over its frequent words, and its other words for the join."""
+    """Per text: both models' sums over its frequent words, and its other words with what stands beside them."""
     words, counts, classes, steps, share = shared.value
     number = _Words(words)
-    counted = np.append(np.log10(counts + UNSEEN), 0)
+    counted, known = np.append(np.log10(counts + UNSEEN), 0), np.append(counts > 0, False)
+    classes, share = np.append(classes, -1), np.append(share, 0)
     made = TaskContext.get().partitionId() << 40
     for batch in pieces(batches, 1):
         sequence, ends = _sequence(batch.column(1))
         which = number(sequence)
         kind = classes[which]
+        before, after = _previous(kind), np.append(kind[1:], kind[:1])
         firsts = np.concatenate([[0], ends[:-1]])
-        other = which == len(number)
+        other = kind < 0
         others = np.add.reduceat(other.astype(np.int64), firsts)
+        following = np.append(sequence[1:], sequence[:1]).view(np.int64)[other]
+        beside = pa.StructArray.from_arrays([
+            pa.array(sequence[other].view(np.int64)), pa.array(before[other]), pa.array(after[other]),
+            pa.array(following, mask=after[other] >= 0)], names=["word", "before", "after", "next"])
         yield pa.RecordBatch.from_arrays([
             pa.array(made + np.arange(len(batch))), batch.column(0), pa.array(ends - firsts),
+            pa.array(np.add.reduceat(known[which].astype(np.int64), firsts)),
             pa.array(np.add.reduceat(counted[which], firsts)),
-            pa.array(np.add.reduceat(steps[_previous(kind), kind] + share[which], firsts)),
-            pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(others)]).astype(np.int32),
-                                     sequence[other].view(np.int64)),
-        ], names=["number", "doc_id", "n_tokens", "base", "class_score", "others"])
+            pa.array(np.add.reduceat(np.where(other | (before < 0), 0, steps[before, kind]) + share[which], firsts)),
+            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(others)]).astype(np.int32)), beside),
+        ], names=["number", "doc_id", "n_tokens", "known", "base", "class_score", "others"])
         made += len(batch)
 
 
@@ -198,30 +243,44 @@ def class_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(_count(training, lambda x: x).withColumnRenamed("code", "word"), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    words, often = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(float)
-    classes = _fit_classes(training, words)
-    number = _Words(words)
-    pairs = _dense(_count(training, lambda x: classes[_previous(number(x))] * _ALL + classes[number(x)]),
-                   (_ALL, _ALL))
+    classes, pairs = _fit_classes(training, counts)
     seen = (pairs.sum(0) + UNSEEN) / (pairs.sum() + UNSEEN * _ALL)
     steps = np.log10((pairs + 5 * seen) / (pairs.sum(1)[:, None] + 5))
-    held = np.bincount(classes[:-1], often, _ALL)
-    rest_tokens, rest_words = totals[0] - often.sum(), totals[1] - len(words)
-    share = np.append(np.log10(often / held[classes[:-1]]), -np.log10(rest_tokens + UNSEEN * (rest_words + 1)))
-    shared = documents.sparkSession.sparkContext.broadcast((words, often, classes, steps, share))
+    # A word that training lacks is as likely after any class as by word counts alone.
+    steps[:, _OTHER] = np.log10(UNSEEN / (totals[0] + UNSEEN * (totals[1] + 1)))
+    held = np.log10(np.maximum(pairs.sum(0), 1))
+
+    end = int(_END)
+    top = classes.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    ends = classes.where(F.col("word") == end).first()
+    words = np.append(top["word"].to_numpy(np.int64), end).view(np.uint64)
+    often = np.append(top["n"].to_numpy(float), ends["n"] if ends else 0)
+    kinds = np.append(top["class"].to_numpy(np.int64), _STOP)
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (words, often, kinds, steps, np.log10(np.maximum(often, 1)) - held[kinds]))
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = stored(documents.select("doc_id", "text").mapInArrow(
-        partial(_score, shared=shared), f"number long, doc_id {id_type}, n_tokens long, base double, "
-        "class_score double, others array<long>"), "class-scores")
-    others = (texts.select("number", F.explode("others").alias("word")).join(counts, "word", "left")
-              .groupBy("number").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("others_log"),
-                                     F.count_if(F.col("n").isNull()).alias("unknown")))
-    others_log = F.coalesce("others_log", F.lit(0.0))
+        partial(_score, shared=shared), f"number long, doc_id {id_type}, n_tokens long, known long, base double, "
+        "class_score double, others array<struct<word:long,before:long,after:long,next:long>>"), "class-scores")
+
+    def entry(table: np.ndarray, at):
+        return F.get(F.expr(f"array({','.join(f'{x!r}D' for x in table.ravel().tolist())})"), at.cast("int"))
+
+    kind = F.coalesce("class", F.lit(_OTHER))
+    rare = texts.select("number", F.inline("others")).join(classes, "word", "left").withColumn("class", kind)
+    single = (F.when(F.col("before") >= 0, entry(steps, F.col("before") * _ALL + F.col("class"))).otherwise(0.0)
+              + F.when(F.col("after") >= 0, entry(steps, F.col("class") * _ALL + F.col("after"))).otherwise(0.0)
+              + F.when(F.col("n").isNull(), 0.0).otherwise(F.log10("n") - entry(held, F.col("class"))))
+    double = rare.where("next is not null").select("number", F.col("next").alias("word"), F.col("class").alias("before")) \
+        .join(classes, "word", "left").select("number", entry(steps, F.col("before") * _ALL + kind).alias("part"),
+                                              F.lit(0.0).alias("log"), F.lit(0).alias("found"))
+    others = (rare.select("number", single.alias("part"), F.log10(F.coalesce("n", F.lit(0)) + UNSEEN).alias("log"),
+                          F.col("n").isNotNull().cast("int").alias("found")).union(double)
+              .groupBy("number").agg(F.sum("part").alias("part"), F.sum("log").alias("log"), F.sum("found").alias("found")))
     return texts.drop("others").join(others, "number", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+        "doc_id", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(int(totals[0])).cast("long").alias("train_tokens"),
-        (F.col("base") + others_log
+        (F.col("base") + F.coalesce("log", F.lit(0.0))
          - F.col("n_tokens") * float(np.log10(totals[0] + UNSEEN * (totals[1] + 1)))).alias("base_score"),
-        (F.col("class_score") + others_log).alias("score"))
+        (F.col("class_score") + F.coalesce("part", F.lit(0.0))).alias("score"))

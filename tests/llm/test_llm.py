@@ -170,6 +170,19 @@ def test_class_scores(spark, rows):
     assert all(r.train_tokens == total and np.isfinite(r.score) for r in got)
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    r = random.Random(5)
+    frequent = [i for i in range(33_500) for _ in range(2)]
+    nouns, verbs = (r.sample(frequent, len(frequent)) + list(range(40_000, 40_400)) for _ in range(2))
+    phrases = [f"the noun{a} to verb{b}" for a, b in zip(nouns, verbs)]
+    training = spark.createDataFrame([(k, " ".join(phrases[k::100])) for k in range(100)], "doc_id long, text string")
+    rare = range(40_000, 40_400)
+    texts = [" ".join(f"the {a}{i} to {b}{i}" for i in rare) for a, b in (("noun", "verb"), ("verb", "noun"))]
+    usual, swapped = (x.score for x in class_model.class_scores(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), training).orderBy("doc_id").collect())
+    assert usual > swapped + 100
+
+
 def test_pipeline_runs_on_odd_and_empty_tables(spark, rows, tmp_path):
     import corpus_pipeline
 
