@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.tables import filter_places, hash_filter
+from tablewash.llm.tables import hash_filter
 from tablewash.llm.words import PUNCTUATION, mix, owners, pieces, word_hashes
 from tablewash.tables import stored
 
@@ -55,8 +55,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], known=None) -> Iterator[pa.Rec
         seeds, at = [], []
         for found, places in _seeds(words, bounds):
             if known is not None:
-                one, two = filter_places(found)
-                hit = known.value[one] & known.value[two]
+                hit = known.value(found)
                 found, places = found[hit], places[hit]
             seeds.append(found)
             at.append(places)

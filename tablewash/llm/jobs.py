@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import (class_model, decontaminate, language, mixing, pseudonyms, quality, sharding, similar, sketches,
-                            token_counts)
+from tablewash.llm import (centroids, class_model, decontaminate, language, minhash, mixing, pseudonyms, quality, sharding,
+                            similar, sketches, token_counts)
 from tablewash.llm.tables import remainder_of_id
 from tablewash.session import read_table
 from tablewash.tables import stored
@@ -94,3 +94,13 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "ta
     """Every document with personal data replaced by linked pseudonyms; give a secret ``key`` of your own."""
     rows = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymised(rows, key)
+
+
+def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates, of which the one with the smallest id is kept."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its cluster, out of 16."""
+    return centroids.clustered(read_table(spark, tables_dir, "embeddings"))

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.tables import filter_places, hash_filter
-from tablewash.llm.words import mix, pieces, shingles, word_hashes
+from tablewash.llm.tables import hash_filter
+from tablewash.llm.words import distinct, mix, pieces, shingles, word_hashes
 from tablewash.operators.components import connected_components
 from tablewash.tables import Scratch
 
@@ -37,16 +37,7 @@ _TOP = np.uint64(1 << 63)
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every text, ascending, with their bounds."""
     grams, bounds = shingles(*word_hashes(texts))
-    return _distinct(grams >> np.uint64(1), bounds)
-
-
-def _distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        values[a:b].sort()
-    new = np.ones(len(values), bool)
-    new[1:] = values[1:] != values[:-1]
-    new[bounds[:-1][np.diff(bounds) > 0]] = True
-    return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+    return distinct(grams >> np.uint64(1), bounds)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +63,7 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.
         if len(values):
             at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
             grams = np.where(values[at] == grams, _TOP | ranks[at], grams)
-            grams, bounds = _distinct(grams, bounds)
+            grams, bounds = distinct(grams, bounds)
         n = np.diff(bounds)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
         signature = mix((total[bounds[1:]] - total[bounds[:-1]]) ^ n.astype(np.uint64))
@@ -98,8 +89,7 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.
 def _may_be_in(batches: Iterator[pa.RecordBatch], members) -> Iterator[pa.RecordBatch]:
     """Rows whose signature, their first column, the filter lets through."""
     for batch in batches:
-        one, two = filter_places(batch.column(0).to_numpy().view(np.uint64))
-        yield batch.filter(pa.array(members.value[one] & members.value[two]))
+        yield batch.filter(pa.array(members.value(batch.column(0).to_numpy().view(np.uint64))))
 
 
 def tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""Small helpers of the training-text jobs: filters of fixed size and hashes of ids."""
+"""Small helpers of the training-text jobs: filters of bounded size and hashes of ids."""
 
 from __future__ import annotations
 
@@ -7,26 +7,42 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a filter; as a broadcast array it takes 16 MB on every executor, whatever it holds.
-FILTER_BITS = 1 << 24
+#: Bits of the largest filter, 64 MB on every executor.  Sets of more than some 60 million hashes
+#: still fit, but the filter then lets more others through.
+MOST_BITS = 1 << 29
+#: Bits in one value of Spark's bitmap aggregates.
+_BITMAP_BITS = 8 * 4096
 
 
-def filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of 64-bit hashes in a filter; a hash may be in the set only if both are set."""
-    last = np.uint64(FILTER_BITS - 1)
-    return hashes & last, (hashes >> np.uint64(32)) & last
+class HashFilter:
+    """A set of 64-bit hashes as bits: every member passes, and few others do."""
+
+    def __init__(self, bits: np.ndarray):
+        self._bits, self._last = bits, np.uint64(8 * len(bits) - 1)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes may be in the set."""
+        found = np.ones(len(hashes), bool)
+        for place in (hashes & self._last, (hashes >> np.uint64(32)) & self._last):
+            found &= (self._bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+        return found
 
 
 def hash_filter(rows: DataFrame, column: str) -> Broadcast:
-    """Broadcast a filter of fixed size for the hashes in ``column``.
+    """Broadcast a :class:`HashFilter` of the hashes in ``column``, sized by their number.
 
-    It never misses one of them.  The more it holds, the more others it lets
-    through, so an exact join has to follow.
+    An exact join has to follow.
     """
-    bits, last = np.zeros(FILTER_BITS, bool), FILTER_BITS - 1
-    for place in (F.col(column).bitwiseAND(last), F.shiftright(column, 32).bitwiseAND(last)):
-        bits[rows.select(place.cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy(int)] = True
-    return rows.sparkSession.sparkContext.broadcast(bits)
+    count = rows.count()
+    bits = min(MOST_BITS, max(_BITMAP_BITS, 1 << (8 * count).bit_length()))
+    places = rows.select(F.explode(F.array(F.col(column).bitwiseAND(bits - 1),
+                                           F.shiftrightunsigned(column, 32).bitwiseAND(bits - 1))).alias("place"))
+    parts = places.groupBy(F.expr(f"place div {_BITMAP_BITS}").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % _BITMAP_BITS).alias("bits")).toPandas()
+    out = np.zeros((bits // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for part, data in zip(parts["part"], parts["bits"]):
+        out[part] = np.frombuffer(data, np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(HashFilter(out.ravel()))
 
 
 def remainder_of_id(divisor: int, id_col: str = "doc_id") -> Column:

@@ -1,6 +1,6 @@
 """Words of whole text columns as 64-bit hashes, computed for an Arrow batch at once.
 
-A word is a run of bytes that are not separators; A-Z count as a-z.  All work
+A word is a run of bytes that are not separators; A-Z may count as a-z.  All work
 is on flat arrays: a position-weighted sum over the bytes gives every word's
 hash from two entries of one running total, so no Python loop runs per word.
 """
@@ -34,7 +34,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_values = mix(np.arange(1, 257, dtype=np.uint64))
+_exact_values = mix(np.arange(1, 257, dtype=np.uint64))
+_values = _exact_values.copy()
 _values[65:91] = _values[97:123]
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -74,11 +75,13 @@ def pieces(batches: Iterator[pa.RecordBatch], column: int, size: int = 2 * PIECE
             first = end
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
+                fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the column in order, and the first word of each text (one more entry: the end).
 
-    Null and empty texts have no words.
+    Null and empty texts have no words.  A-Z count as a-z unless ``fold_case`` is off.
     """
+    values = _values if fold_case else _exact_values
     data, starts = text_bytes(texts)
     hashes, firsts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(data):
@@ -100,7 +103,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
         power, inverse = _powers_to(len(piece))
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_values[piece] * power[:len(piece)], out=total[1:])
+        np.cumsum(values[piece] * power[:len(piece)], out=total[1:])
         hashes.append(mix((total[last + 1] - total[first]) * inverse[first]))
         firsts.append(first + at)
         at = end
@@ -128,3 +131,13 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -
     for k in range(size):
         total += np.where(length > k, padded[at + k] * weights[k], np.uint64(0))
     return mix(total), out_bounds
+
+
+def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's values once and ascending, with their bounds; sorts ``values`` in place."""
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        values[a:b].sort()
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
