@@ -20,7 +20,7 @@ from tablewash.functions.text import (CLEANING_NULL_WORDS, WS_CHARS, collapse_ws
                                       normalize_text, trim_ws)
 from tablewash.operators import dedup, missing, outliers, profile, sensitive, types
 from tablewash.operators.sequence_fill import fill_in_order
-from tablewash.schema import EMPLOYEE_COLUMNS, NUMERIC_EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS
+from tablewash.schema import EMPLOYEE_COLUMNS, NUMERIC_EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS, string_columns
 from tablewash.session import fresh_output_dir, read_table
 
 ROSTER = "staff_raw"
@@ -422,7 +422,7 @@ def mask_sensitive(spark, tables_dir, out_dir: str | None = None):
     df = roster(spark, tables_dir)
     cats = _roster_categories(df)
     masked = sensitive.mask_columns(df, cats)
-    report = spark.createDataFrame(sensitive.masking_report_rows(df, cats),
+    report = spark.createDataFrame(sensitive.masking_report_rows(string_columns(df), cats),
                                    "seq int, column string, category string, method string")
     out_dir = out_dir or fresh_output_dir(spark, "mask_sensitive")
     masked.write.mode("overwrite").parquet(f"{out_dir}/masked")
@@ -433,7 +433,7 @@ def mask_sensitive(spark, tables_dir, out_dir: str | None = None):
 def masking_report(spark, tables_dir):
     """Which columns mask_sensitive masks, under which category and method."""
     df = roster(spark, tables_dir)
-    return spark.createDataFrame(sensitive.masking_report_rows(df, _roster_categories(df)),
+    return spark.createDataFrame(sensitive.masking_report_rows(string_columns(df), _roster_categories(df)),
                                  "seq int, column string, category string, method string")
 
 

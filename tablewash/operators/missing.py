@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.profile import missing_counts
+from tablewash.operators.quantiles import column_quantiles
 
 #: Columns with a larger share of missing values are dropped (strictly larger).
 DROP_THRESHOLD = 0.6
@@ -35,8 +36,9 @@ def numeric_fill_values(df: DataFrame, values: dict, strategy: str = "median") -
     """Fill value per numeric column: median, mean, or 0.0 for any other strategy."""
     if strategy not in ("median", "mean"):
         return {c: 0.0 for c in values}
-    agg = F.median if strategy == "median" else F.avg
-    row = df.agg(*[agg(v).alias(f"f{i}") for i, v in enumerate(values.values())]).first()
+    if strategy == "median":
+        return {c: q[0] for c, q in column_quantiles(df, values, [0.5]).items()}
+    row = df.agg(*[F.avg(v).alias(f"f{i}") for i, v in enumerate(values.values())]).first()
     return {c: row[f"f{i}"] for i, c in enumerate(values)}
 
 

@@ -14,23 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.functions.numbers import nan_to_null
-from tablewash.schema import is_float, percent_1dp, string_columns, type_name
+from tablewash.operators.quantiles import column_quantiles
+from tablewash.operators.value_counts import value_counts
+from tablewash.schema import missing_expr, percent_1dp, present_value, string_columns, type_name
 
 #: Rows of the quantiles used everywhere: first quartile, median, third quartile.
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def missing_expr(df: DataFrame, name: str) -> Column:
-    """True when a value is missing: NULL, or NaN in a floating-point column."""
-    c = F.col(name)
-    return (c.isNull() | F.isnan(c)) if is_float(df, name) else c.isNull()
-
-
-def present_value(df: DataFrame, name: str) -> Column:
-    """The value, with NaN read as NULL in floating-point columns."""
-    return nan_to_null(F.col(name)) if is_float(df, name) else F.col(name)
-
-
 def _count_true(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0))
 
@@ -69,20 +60,16 @@ def column_summary(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
     standard deviation ``rsd``) so that memory stays bounded on huge tables.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(cols):
-        aggs.append(_count_true(missing_expr(df, c)).alias(f"m{i}"))
-        if not approx:
-            aggs.append(F.count_distinct(present_value(df, c)).alias(f"d{i}"))
-    row = df.agg(*aggs).first()
-    n = row["__n"]
     if approx:
-        est = approx_distinct_counts(df, {c: present_value(df, c) for c in cols}, rsd)
-        distinct = [est[c] for c in cols]
+        n, missing = missing_counts(df)
+        distinct = approx_distinct_counts(df, {c: present_value(df, c) for c in cols}, rsd)
     else:
-        distinct = [row[f"d{i}"] for i in range(len(cols))]
-    rows = [(c, type_name(df, c), row[f"m{i}"] or 0, percent_1dp(row[f"m{i}"] or 0, n), distinct[i])
-            for i, c in enumerate(cols)]
+        found = {r["column"]: r for r in value_counts(df).groupBy("column").agg(
+            F.sum("n").alias("n"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
+            F.count("value").alias("distinct")).collect()}
+        n = max((r["n"] for r in found.values()), default=0)
+        missing, distinct = ({c: found[c][k] if c in found else 0 for c in cols} for k in ("missing", "distinct"))
+    rows = [(c, type_name(df, c), missing[c], percent_1dp(missing[c], n), distinct[c]) for c in cols]
     distinct_name = "n_distinct_est" if approx else "n_distinct"
     schema = T.StructType([
         T.StructField("column", T.StringType()), T.StructField("dtype", T.StringType()),
@@ -111,11 +98,8 @@ def completeness(df: DataFrame) -> DataFrame:
 
 def text_summary(df: DataFrame, max_columns: int = 10) -> DataFrame:
     """Distinct and missing counts of the first text columns, in schema order."""
-    cols = string_columns(df)[:max_columns]
-    aggs = [F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]
-    aggs += [_count_true(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)]
-    row = df.agg(*aggs).first() if cols else None
-    rows = [(i, c, row[f"d{i}"], row[f"m{i}"] or 0) for i, c in enumerate(cols)]
+    summary = {r["column"]: r for r in column_summary(df.select(*string_columns(df)[:max_columns])).collect()}
+    rows = [(i, c, r["n_distinct"], r["n_missing"]) for i, (c, r) in enumerate(summary.items())]
     return df.sparkSession.createDataFrame(
         rows, "position int, column string, n_distinct bigint, n_missing bigint")
 
@@ -129,39 +113,16 @@ def numeric_value_columns(df: DataFrame, columns) -> dict[str, Column]:
     return {c: nan_to_null(F.col(c).cast("double")) for c in columns}
 
 
-def quantile_expr(v: Column, probs, method: str = "exact", accuracy: int = 10000) -> Column:
-    """Quantiles of ``v`` as an array.
-
-    ``exact`` is linear interpolation between order statistics (the classic
-    ``(n-1)p`` rule); its buffer holds one entry per distinct value.
-    ``approx`` keeps a Greenwald-Khanna sketch whose rank error is at most
-    ``1/accuracy`` of the row count, with bounded memory.
-    """
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if method == "exact":
-        return F.percentile(v, arr)
-    return F.percentile_approx(v, arr, accuracy).cast("array<double>")
-
-
-def numeric_stats(df: DataFrame, values: dict[str, Column], probs=QUARTILES,
-                  method: str = "exact") -> dict[str, dict]:
-    """Count, mean, sample std, min, max and quantiles of each value column, one job."""
+def numeric_stats(df: DataFrame, values: dict[str, Column], probs=QUARTILES) -> dict[str, dict]:
+    """Count, mean, sample std, min, max and exact quantiles of each value column."""
     aggs = []
-    names = list(values)
-    for i, c in enumerate(names):
-        v = values[c]
+    for i, v in enumerate(values.values()):
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 quantile_expr(v, probs, method).alias(f"q{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(names):
-        n = row[f"n{i}"]
-        q = row[f"q{i}"] if n else None
-        out[c] = {"n": n, "mean": row[f"a{i}"] if n else None, "std": row[f"s{i}"] if n and n > 1 else None,
-                  "min": row[f"lo{i}"], "max": row[f"hi{i}"],
-                  "q": list(q) if q is not None else [None] * len(probs)}
-    return out
+    quantiles = column_quantiles(df, values, probs)
+    return {c: {"n": row[f"n{i}"], "mean": row[f"a{i}"], "std": row[f"s{i}"] if row[f"n{i}"] > 1 else None,
+                "min": row[f"lo{i}"], "max": row[f"hi{i}"], "q": quantiles[c]} for i, c in enumerate(values)}
 
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:

@@ -70,6 +70,19 @@ def detect_sensitive(df: DataFrame, order_col: str | None = None,
     return {c: sorted(set(v), key=MASK_ORDER.index) for c, v in found.items()}
 
 
+def detect_counted(counts: DataFrame, text_columns) -> dict[str, list[str]]:
+    """Categories per text column, like :func:`detect_sensitive`, from the counts of all its values."""
+    found = detect_by_name(text_columns)
+    rest = [c for c in text_columns if c not in found]
+    if rest:
+        share = {cat: (F.sum(F.when(F.col("value").rlike(p), F.col("n")).otherwise(0)) / F.sum("n")).alias(cat)
+                 for cat, p in CONTENT_PATTERNS.items()}
+        for r in counts.where(F.col("column").isin(*rest) & F.col("value").isNotNull()).groupBy("column").agg(*share.values()).collect():
+            cats = [cat for cat in MASK_ORDER if cat in share and r[cat] >= CONTENT_SHARE]
+            found |= {r["column"]: cats} if cats else {}
+    return {c: sorted(set(v), key=MASK_ORDER.index) for c, v in found.items()}
+
+
 def mask_columns(df: DataFrame, categories: dict[str, list[str]], enabled=MASK_ORDER) -> DataFrame:
     """Mask each text column by its categories, in the fixed mask order."""
     strings = set(string_columns(df))
@@ -80,13 +93,10 @@ def mask_columns(df: DataFrame, categories: dict[str, list[str]], enabled=MASK_O
     return df.select(*out)
 
 
-def masking_report_rows(df: DataFrame, categories: dict[str, list[str]], enabled=MASK_ORDER):
+def masking_report_rows(text_columns, categories: dict[str, list[str]], enabled=MASK_ORDER):
     """(seq, column, category, method) for every mask applied, in column then mask order."""
-    strings = set(string_columns(df))
     rows = []
-    for c in df.columns:
-        if c not in strings:
-            continue
+    for c in text_columns:
         for cat in MASK_ORDER:
             if cat in categories.get(c, []) and cat in enabled:
                 rows.append((len(rows) + 1, c, cat, f"{cat}_masking"))

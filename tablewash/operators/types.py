@@ -1,10 +1,9 @@
 """Type detection for text columns: number, datetime, boolean, category or text.
 
-``fit_types`` runs one aggregate over all string columns that computes every
-verdict input at once (parse rates, date-hint share, boolean spellings and an
-approximate distinct count); only columns whose estimate is near the category
-limit get an exact distinct count in a second, cheap job.  The result is a
-small :class:`TypePlan`; ``TypePlan.apply`` is a single lazy ``select``.
+``fit_types`` counts the values of all text columns at once, so each different
+value is parsed once, and judges every column by the sums over those counts.
+The result is a small :class:`TypePlan`; ``TypePlan.apply`` is a single lazy
+``select``.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.booleans import BOOLEAN_WORDS, boolean_key, parse_boolean
+from tablewash.functions.booleans import parse_boolean
 from tablewash.functions.dates import looks_like_date, parse_datetime
 from tablewash.functions.numbers import parse_number
 from tablewash.operators.profile import approx_distinct_counts
-from tablewash.schema import is_numeric, string_columns
+from tablewash.operators.value_counts import value_counts, value_statistics
 
 #: Share of non-null values that must parse for a number or datetime verdict.
 ACCEPT_RATE = 0.8
@@ -30,8 +29,8 @@ MAX_CATEGORIES = 50
 MAX_CATEGORY_RATIO = 0.5
 #: Most distinct boolean spellings a boolean column may use.
 MAX_BOOLEAN_SPELLINGS = 2
-#: HyperLogLog relative standard deviation of the distinct-count pre-filter.
-DISTINCT_RSD = 0.01
+#: Spark's names of numeric types (decimals carry their precision).
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
 def _count_true(cond: Column) -> Column:
@@ -89,84 +88,56 @@ class TypePlan:
         return cls({c: ColumnVerdict(**v) for c, v in d.items()})
 
 
+def is_number_type(name: str) -> bool:
+    return name in NUMERIC_TYPES or name.startswith("decimal")
+
+
 def is_category(n_distinct: int, n_rows: int) -> bool:
     return 0 < n_distinct <= MAX_CATEGORIES and n_distinct / max(n_rows, 1) <= MAX_CATEGORY_RATIO
 
 
-def exact_distinct_counts(df: DataFrame, columns) -> dict[str, int]:
-    """Exact distinct non-null counts of a few columns in one job."""
-    columns = list(columns)
-    if not columns:
-        return {}
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)]).first()
-    return {c: row[f"d{i}"] for i, c in enumerate(columns)}
-
+def choose_types(types: dict[str, str], stats: dict, max_boolean_spellings: int = MAX_BOOLEAN_SPELLINGS) -> TypePlan:
+    """A type for each column of ``types`` (name to present type) from its value statistics.
 
-def fit_types(df: DataFrame, columns=None, exclude=(), max_boolean_spellings: int = MAX_BOOLEAN_SPELLINGS) -> TypePlan:
-    """Choose a type for each column of ``df`` (string columns are tested in order:
-    number, datetime, boolean, category, text; first hit wins)."""
-    columns = [c for c in (columns or df.columns) if c not in exclude]
-    strings = [c for c in columns if c in set(string_columns(df))]
-    # The text columns are unpivoted to (column, value) and aggregated per
-    # column: every parse expression then appears once in generated code
-    # instead of once per column, and partial aggregation keeps the shuffle
-    # to one small row per column and task.
-    stats = {}
-    n_rows = None
-    if strings:
-        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("v"))
-                                              for i, c in enumerate(strings)])).alias("p"))
-        v = F.col("p.v")
-        hint = looks_like_date(v)
-        key = boolean_key(v)
-        per_col = pairs.groupBy(F.col("p.k").alias("k")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(v).alias("nn"),
-            F.count(parse_number(v)).alias("num"),
-            _count_true(hint).alias("hint"),
-            F.count(F.when(hint, parse_datetime(v))).alias("dt"),
-            _count_true(v.isNotNull() & ~key.isin(*BOOLEAN_WORDS)).alias("nb"),
-            F.size(F.collect_set(F.when(key.isin(*BOOLEAN_WORDS), key))).alias("bs"),
-            F.approx_count_distinct(F.xxhash64(v), DISTINCT_RSD).alias("hll"))
-        for r in per_col.collect():
-            stats[strings[r["k"]]] = r
-        n_rows = max((r["n"] for r in stats.values()), default=0)
-    if n_rows is None or not stats:
-        n_rows = df.count() if strings else 0
-    # Columns whose estimate could be at or under the category limit get an exact count.
-    near = [c for c in strings if c in stats and (stats[c]["nn"] == 0 or stats[c]["hll"] <= MAX_CATEGORIES * 1.25)]
-    exact = exact_distinct_counts(df, near)
+    Text columns are tested in order: number, datetime, boolean, category, text; the first hit wins.
+    """
     plan = TypePlan()
-    for c in columns:
-        original = df.schema[c].dataType.simpleString()
-        if c not in strings:
-            kind = "already_numeric" if is_numeric(df, c) else f"already_{original}"
+    for c, original in types.items():
+        if original != "string":
+            kind = "already_numeric" if is_number_type(original) else f"already_{original}"
             plan.verdicts[c] = ColumnVerdict(c, original, kind)
             continue
         st = stats.get(c)
-        nn = st["nn"] if st else 0
-        verdict = ColumnVerdict(c, original, "text", non_null=nn)
-        plan.verdicts[c] = verdict
-        if not nn:
+        present = st["present"] if st else 0
+        verdict = plan.verdicts[c] = ColumnVerdict(c, original, "text", non_null=present)
+        if not present:
             continue
-        verdict.numeric_rate = _rate(st["num"], nn)
+        verdict.numeric_rate = _rate(st["numbers"], present)
         if verdict.numeric_rate >= ACCEPT_RATE:
             verdict.converted_to = "numeric"
             continue
-        if (st["hint"] or 0) / nn >= DATE_GATE:
-            verdict.datetime_rate = _rate(st["dt"], nn)
+        if st["date_like"] / present >= DATE_GATE:
+            verdict.datetime_rate = _rate(st["dates"], present)
             if verdict.datetime_rate >= ACCEPT_RATE:
                 verdict.converted_to = "datetime"
                 continue
-        if (st["nb"] or 0) == 0 and st["bs"] <= max_boolean_spellings:
+        if st["no_flags"] == 0 and st["spellings"] <= max_boolean_spellings:
             verdict.converted_to = "boolean"
             continue
-        verdict.n_distinct = exact.get(c)
-        if verdict.n_distinct is not None and is_category(verdict.n_distinct, n_rows):
+        verdict.n_distinct = st["n_distinct"]
+        if is_category(verdict.n_distinct, st["n_rows"]):
             verdict.converted_to = "category"
     return plan
 
 
+def fit_types(df: DataFrame, columns=None, exclude=(), max_boolean_spellings: int = MAX_BOOLEAN_SPELLINGS) -> TypePlan:
+    """Choose a type for each column of ``df`` but the excluded ones."""
+    kinds = {c: df.schema[c].dataType.simpleString() for c in (columns or df.columns) if c not in exclude}
+    strings = [c for c, kind in kinds.items() if kind == "string"]
+    stats = value_statistics(value_counts(df, strings)).collect() if strings else []
+    return choose_types(kinds, {r["column"]: r for r in stats}, max_boolean_spellings)
+
+
 def type_report(plan: TypePlan, spark) -> DataFrame:
     return spark.createDataFrame(
         plan.rows(), "column string, original_type string, converted_to string, "
@@ -224,10 +195,10 @@ def detect_category(df: DataFrame, columns, approx: bool = False, rsd: float = 0
         est = approx_distinct_counts(df, {c: F.col(c) for c in columns}, rsd)
         distinct = [est[c] for c in columns]
     else:
-        row = df.agg(F.count(F.lit(1)).alias("__n"),
-                     *[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)]).first()
-        n = row["__n"]
-        distinct = [row[f"d{i}"] for i in range(len(columns))]
+        found = {r["column"]: r for r in value_counts(df, columns).groupBy("column").agg(
+            F.sum("n").alias("n"), F.count("value").alias("d")).collect()}
+        n = max((r["n"] for r in found.values()), default=0)
+        distinct = [found[c]["d"] if c in found else 0 for c in columns]
     rows = [(c, n, distinct[i], is_category(distinct[i], n)) for i, c in enumerate(columns)]
     name = "n_distinct_est" if approx else "n_distinct"
     return df.sparkSession.createDataFrame(

@@ -1,8 +1,9 @@
 """The whole cleaning chain: names, text, duplicates, types, missing values,
 outliers and optional masking, with a report of every action.
 
-``fit_cleaning`` runs a handful of aggregate jobs and returns a
-:class:`CleaningPlan` (small, JSON-serialisable); ``CleaningPlan.apply``
+``fit_cleaning`` reads the rows twice, to drop duplicates and to count the values
+of all columns, and draws every verdict, fill and fence from those counts.  It
+returns a :class:`CleaningPlan` (small, JSON-serialisable); ``CleaningPlan.apply``
 turns any batch with the same raw columns into the cleaned table as a lazy
 plan of native expressions.  Only the order-dependent date fill needs a job
 of its own at apply time (see :mod:`tablewash.operators.sequence_fill`).
@@ -19,18 +20,21 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewash.functions.dates import parse_datetime
 from tablewash.functions.names import standard_names
-from tablewash.functions.numbers import nan_to_null
+from tablewash.functions.numbers import nan_to_null, parse_number
 from tablewash.functions.text import normalize_text
 from tablewash.operators import missing, outliers, sensitive, types
-from tablewash.operators.profile import missing_counts
+from tablewash.operators.dedup import drop_duplicates_keep_first
+from tablewash.operators.quantiles import by_rank, exact_quantiles
 from tablewash.operators.sequence_fill import fill_in_order
+from tablewash.operators.value_counts import rows_where, value_counts, value_statistics
 from tablewash.schema import percent_1dp
+from tablewash.tables import stored
 
 STEPS = ("standardize_names", "normalize_text", "remove_duplicates", "detect_types",
          "handle_missing", "handle_outliers", "mask_sensitive")
@@ -74,7 +78,6 @@ class CleaningPlan:
 
     def deduplicated(self, prepared: DataFrame) -> DataFrame:
         if self.order_col:
-            from tablewash.operators.dedup import drop_duplicates_keep_first
             return drop_duplicates_keep_first(prepared, self.compare, self.order_col)
         return prepared.dropDuplicates(self.compare)
 
@@ -116,157 +119,166 @@ class CleaningPlan:
         return data
 
 
-def _kind_of(df: DataFrame, c: str) -> str:
-    t = df.schema[c].dataType
-    if isinstance(t, T.BooleanType):
-        return "boolean"
-    if isinstance(t, T.NumericType):
-        return "number"
-    if isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return "datetime"
-    return "text"
+#: Kinds of values that the fills and fences tell apart, by the verdict on the column.
+_KINDS = {"numeric": "number", "already_numeric": "number", "boolean": "boolean", "already_boolean": "boolean",
+          "datetime": "datetime", "already_timestamp": "datetime", "already_timestamp_ntz": "datetime", "already_date": "datetime"}
 
 
-def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None,
-                 numeric_strategy: str = "median", categorical_strategy: str = "mode",
-                 datetime_strategy: str = "interpolate", drop_threshold: float = 0.6,
-                 outlier_method: str = "cap", iqr_multiplier: float = 1.5, exclude_cols=(), untyped_cols=(),
-                 enable_masking: bool = False, masking_columns: dict | None = None,
-                 unique_rows_path: str | None = None, progress_callback=None) -> tuple[CleaningPlan, dict]:
-    """Fit every step on ``df`` and return (plan, report).
-
-    ``order_col`` names the landing order (kept first among duplicates, and
-    the sequence for date interpolation); ``compare`` lists the columns that
-    decide equality of rows (default: all but ``order_col``).  Column names
-    in both refer to the standardised names.  ``untyped_cols`` keep their type.
-    With ``unique_rows_path`` the de-duplicated rows are written there, for
-    ``CleaningPlan.apply(..., deduplicated=True)`` to use again.
-    """
-    total = len(STEPS) if enable_masking else len(STEPS) - 1
-
-    def progress(i):
-        if progress_callback:
-            progress_callback(i, total, STEPS[i])
+def _numbers(counts: DataFrame, columns) -> DataFrame:
+    """``(key, value, n)`` of the columns that hold numbers; other spellings of a number add to it."""
+    return counts.where(F.col("column").isin(*columns)).select(F.col("column").alias("key"), parse_number(F.col("value")).alias("value"), "n") \
+        .where("value is not null").groupBy("key", "value").agg(F.sum("n").alias("n"))
 
-    progress(0)
-    raw = df.columns
-    names = standard_names(raw)
-    renamed = df.toDF(*names)
-    report = {"column_renames": [[r, n] for r, n in zip(raw, names) if r != n]}
 
-    progress(1)
-    text_cols = [f.name for f in renamed.schema.fields if isinstance(f.dataType, T.StringType)]
-    compare = list(compare or [c for c in names if c != order_col])
-    plan = CleaningPlan(raw, names, text_cols, compare, order_col, {})
-    prepared = plan.prepared(df)
+def fit_counts(plan: CleaningPlan, counts: DataFrame, types_before: dict[str, str],
+               numeric_strategy: str = "median", categorical_strategy: str = "mode",
+               datetime_strategy: str = "interpolate", drop_threshold: float = 0.6,
+               outlier_method: str = "cap", iqr_multiplier: float = 1.5, exclude_cols=(), untyped_cols=(),
+               enable_masking: bool = False, masking_columns: dict | None = None,
+               settled_types: dict | None = None, progress=lambda step: None) -> dict:
+    """Complete ``plan`` from value counts alone and return the report's sections.
 
-    progress(2)
-    deduped = plan.deduplicated(prepared)
-    if unique_rows_path:
-        deduped.write.parquet(unique_rows_path)
-        deduped = df.sparkSession.read.parquet(unique_rows_path)
-    else:
-        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
-    n_before, _ = missing_counts(prepared, [])
-    n_after = deduped.count()
-    report["duplicates_removed"] = n_before - n_after
-    report["original_shape"] = [n_before, len(raw)]
-
-    personal = sensitive.detect_sensitive(deduped, order_col=order_col, sample_size=None)
+    ``counts`` is ``(column, value, n)`` of the tidied rows without their
+    duplicates; counts of several batches may be added up.  ``types_before`` are
+    the columns' types by name.  ``settled_types`` keeps the types of an earlier
+    plan, so that batches cleaned by either can be read as one table.
+    """
+    strings = [c for c, kind in types_before.items() if kind == "string"]
+    stats = {r["column"]: r for r in value_statistics(counts).collect()}
+    n = max((r["n_rows"] for r in stats.values()), default=0)
+    personal = sensitive.detect_counted(counts, strings)
     mask_map = personal if enable_masking else {}
     if enable_masking and masking_columns:
-        rename = dict(zip(raw, names))
+        rename = dict(zip(plan.raw_columns, plan.names))
         mask_map = {rename.get(c, c): list(v) for c, v in masking_columns.items()}
 
     progress(3)
-    exclude_types = {*personal, *mask_map, *untyped_cols, *([order_col] if order_col else [])}
-    tplan = types.fit_types(deduped, exclude=exclude_types)
-    plan.types = tplan.to_dict()
-    report["type_conversions"] = {c: {"original": v.original_type, "converted_to": v.converted_to,
-                                      "numeric_rate": v.numeric_rate, "datetime_rate": v.datetime_rate}
-                                  for c, v in tplan.verdicts.items()}
-    # Every later statistic reads the typed table: parse it once.
-    typed = tplan.apply(deduped).persist(StorageLevel.MEMORY_AND_DISK)
+    keep_type = {*personal, *mask_map, *untyped_cols, *([plan.order_col] if plan.order_col else [])}
+    chosen = types.TypePlan.from_dict(settled_types) if settled_types else types.choose_types(
+        {c: kind for c, kind in types_before.items() if c not in keep_type}, stats)
+    plan.types = chosen.to_dict()
+    report = {"type_conversions": {c: {"original": v.original_type, "converted_to": v.converted_to,
+                                       "numeric_rate": v.numeric_rate, "datetime_rate": v.datetime_rate}
+                                   for c, v in chosen.verdicts.items()}}
+
+    def kind(c: str) -> str:
+        if c in chosen.verdicts:
+            return _KINDS.get(chosen.kind(c), "text")
+        original = types_before[c]
+        return "number" if types.is_number_type(original) else _KINDS.get(f"already_{original}", "text")
 
     progress(4)
-    n, miss = missing_counts(typed)
-    report["missing_values"] = {}
-    for c, m in miss.items():
-        if m == 0 or c == order_col:
-            continue
-        frac = m / n if n else 0.0
-        entry = {"missing_pct": percent_1dp(m, n), "n_missing": m}
-        if frac > drop_threshold:
-            plan.dropped.append(c)
-            entry["action"] = f"dropped column (>{int(drop_threshold * 100)}% missing)"
-        report["missing_values"][c] = entry
-    kept = [c for c in typed.columns if c not in plan.dropped]
-    number_cols = [c for c in kept if c in report["missing_values"] and _kind_of(typed, c) == "number"
-                   and c not in mask_map]
-    if number_cols:
-        values = {c: nan_to_null(F.col(c).cast("double")) for c in number_cols}
-        fills = missing.numeric_fill_values(typed, values, numeric_strategy)
-        for c in number_cols:
-            if fills[c] is not None:
-                plan.fills[c] = ["number", fills[c]]
-                report["missing_values"][c]["action"] = f"filled with {numeric_strategy} ({fills[c]:.2f})"
-    for c in kept:
-        if c not in report["missing_values"] or c in plan.fills:
+    present = {c: stats[c]["numbers" if kind(c) == "number" else "present"] if c in stats else 0 for c in types_before}
+    dates = [c for c in strings if kind(c) == "datetime"]
+    if dates:
+        read = counts.where(F.col("column").isin(*dates)).groupBy("column").agg(
+            rows_where(parse_datetime(F.col("value")).isNotNull()).alias("n"))
+        present |= {r["column"]: r["n"] for r in read.collect()}
+    gaps = report["missing_values"] = {c: {"missing_pct": percent_1dp(n - present[c], n), "n_missing": n - present[c]}
+                                       for c in types_before if present[c] < n and c != plan.order_col}
+    plan.dropped = [c for c, entry in gaps.items() if entry["n_missing"] / n > drop_threshold]
+    for c in plan.dropped:
+        gaps[c]["action"] = f"dropped column (>{int(drop_threshold * 100)}% missing)"
+
+    number_cols = [c for c in types_before if kind(c) == "number" and c not in {*plan.dropped, *mask_map, plan.order_col}]
+    numbers = by_rank(_numbers(counts, number_cols)) if number_cols else None
+    gappy = [c for c in number_cols if c in gaps]
+    middle = {}
+    if gappy and numeric_strategy == "median":
+        middle = {r["key"]: r["q"][0] for r in exact_quantiles(numbers, [0.5]).collect()}
+    elif gappy and numeric_strategy == "mean":
+        middle = {r["key"]: r["m"] for r in numbers.groupBy("key").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("m")).collect()}
+    elif gappy:
+        middle = dict.fromkeys(gappy, 0.0)
+    plan.fills, plan.datetime_fill = {}, {}
+    for c, entry in gaps.items():
+        if c in plan.dropped:
             continue
-        kind = _kind_of(typed, c)
-        if kind == "boolean":
-            mode = missing.boolean_mode(typed, F.col(c))
-            plan.fills[c] = ["boolean", mode]
-            report["missing_values"][c]["action"] = f"filled with mode ({mode})"
-        elif kind == "datetime":
-            plan.datetime_fill[c] = datetime_strategy if order_col or datetime_strategy == "drop_rows" else "drop_rows"
-            report["missing_values"][c]["action"] = plan.datetime_fill[c]
-        elif kind == "text":
-            if categorical_strategy == "mode":
-                mode = missing.most_frequent(typed, c)
-                value = missing.UNKNOWN_LABEL if mode is None else mode
-            else:
-                value = missing.MISSING_LABEL
-            plan.fills[c] = ["text", value]
-            report["missing_values"][c]["action"] = f"filled with '{value}'"
+        if kind(c) == "number":
+            if c in number_cols and middle.get(c) is not None:
+                plan.fills[c] = ["number", middle[c]]
+                entry["action"] = f"filled with {numeric_strategy} ({middle[c]:.2f})"
+        elif kind(c) == "boolean":
+            plan.fills[c] = ["boolean", stats[c]["mostly_true"]]
+            entry["action"] = f"filled with mode ({stats[c]['mostly_true']})"
+        elif kind(c) == "datetime":
+            plan.datetime_fill[c] = entry["action"] = datetime_strategy if plan.order_col else "drop_rows"
+        else:
+            mode = stats[c]["mode"] if categorical_strategy == "mode" else missing.MISSING_LABEL
+            plan.fills[c] = ["text", missing.UNKNOWN_LABEL if mode is None else mode]
+            entry["action"] = f"filled with '{plan.fills[c][1]}'"
 
     progress(5)
-    after_missing = _apply_fills(plan, typed)
-    numeric = [c for c in after_missing.columns
-               if _kind_of(after_missing, c) == "number" and c not in exclude_cols and c not in mask_map
-               and c != order_col]
-    oplan = outliers.fit_outliers(after_missing, {c: nan_to_null(F.col(c).cast("double")) for c in numeric},
-                                  k=iqr_multiplier, method=outlier_method)
-    plan.outliers = oplan.to_dict()
+    fenced = [c for c in number_cols if c not in exclude_cols]
+    found = outliers.OutlierPlan(method=outlier_method)
+    if fenced:
+        # Fences are those of the filled columns: each fill counts as often as it is used.
+        filled = [(c, float(plan.fills[c][1]), gaps[c]["n_missing"]) for c in fenced if c in plan.fills]
+        whole = numbers.where(F.col("key").isin(*fenced)).select("key", "value", "n")
+        if filled:
+            whole = by_rank(whole.union(counts.sparkSession.createDataFrame(filled, "key string, value double, n bigint"))
+                            .groupBy("key", "value").agg(F.sum("n").alias("n")))
+        else:
+            whole = numbers.where(F.col("key").isin(*fenced))
+        quartiles = {r["key"]: r["q"] for r in exact_quantiles(whole, (0.25, 0.75)).collect()}
+        found = outliers.fit_counted(whole, fenced, quartiles, iqr_multiplier, outlier_method)
+    plan.outliers = found.to_dict()
     report["outliers"] = {f.column: {"n_outliers": f.n_outliers,
-                                     "bounds": [None if f.lower is None else round(f.lower, 2),
-                                                None if f.upper is None else round(f.upper, 2)],
-                                     "action": f.action}
-                          for f in oplan.columns.values()}
-
+                                     "bounds": [None if x is None else round(x, 2) for x in (f.lower, f.upper)],
+                                     "action": f.action} for f in found.columns.values()}
     if enable_masking:
         progress(6)
         plan.masking = mask_map
-        rows = sensitive.masking_report_rows(after_missing, mask_map)
+        rows = sensitive.masking_report_rows([c for c in strings if c not in plan.dropped], mask_map)
         report["masking"] = {"masked": [{"column": c, "category": k, "method": m} for _, c, k, m in rows],
                              "total_masked": len(rows)}
-    typed.unpersist()
-    deduped.unpersist()
-    return plan, report
+    return report
+
 
+def start_plan(df: DataFrame, order_col: str | None = None, compare=None) -> CleaningPlan:
+    """A plan that names and tidies the columns of ``df`` and tells equal rows, without anything fitted yet."""
+    names = standard_names(df.columns)
+    text = [n for n, f in zip(names, df.schema.fields) if isinstance(f.dataType, T.StringType)]
+    return CleaningPlan(df.columns, names, text, list(compare or [c for c in names if c != order_col]), order_col, {})
 
-def _apply_fills(plan: CleaningPlan, typed: DataFrame) -> DataFrame:
-    """Typed data with dropped columns removed and value fills applied (no outliers yet)."""
-    keep = CleaningPlan(**{**vars(plan), "outliers": {}, "masking": {}, "datetime_fill": {}, "types": {}})
-    return keep.apply(typed, deduplicated=True)
+
+def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None, unique_rows_path: str | None = None,
+                 progress_callback=None, **options) -> tuple[CleaningPlan, dict]:
+    """Fit every step on ``df`` and return (plan, report).
+
+    ``order_col`` names the landing order (kept first among duplicates, and
+    the sequence for date interpolation); ``compare`` lists the columns that
+    decide equality of rows (default: all but ``order_col``).  Column names
+    in both refer to the standardised names.  ``untyped_cols`` keep their type;
+    the other ``options`` are those of :func:`fit_counts`.  With
+    ``unique_rows_path`` the de-duplicated rows are written there, for
+    ``CleaningPlan.apply(..., deduplicated=True)`` to use again.
+    """
+    total = len(STEPS) if options.get("enable_masking") else len(STEPS) - 1
+
+    def progress(i):
+        if progress_callback:
+            progress_callback(i, total, STEPS[i])
+
+    progress(0)
+    plan = start_plan(df, order_col, compare)
+    report = {"column_renames": [[r, n] for r, n in zip(plan.raw_columns, plan.names) if r != n]}
+    progress(1)
+    prepared = plan.prepared(df)
+    progress(2)
+    deduped = plan.deduplicated(prepared)
+    if unique_rows_path:
+        deduped.write.parquet(unique_rows_path)
+        deduped = df.sparkSession.read.schema(deduped.schema).parquet(unique_rows_path)
+    counted = [c for c in deduped.columns if c != order_col]
+    counts = stored(value_counts(deduped, counted), "value-counts")
+    report |= fit_counts(plan, counts, dict(deduped.dtypes), progress=progress, **options)
+    n_before = df.count()
+    n_after = counts.where(F.col("column") == counted[0]).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return plan, {"duplicates_removed": n_before - n_after, "original_shape": [n_before, len(df.columns)], **report}
 
 
 def clean(df: DataFrame, **kwargs) -> tuple[DataFrame, dict, CleaningPlan]:
     """Fit and apply in one call: (cleaned table, report, plan)."""
     plan, report = fit_cleaning(df, **kwargs)
-    cleaned = plan.apply(df)
-    return cleaned, report, plan
-
-
-def final_shape(cleaned: DataFrame) -> list[int]:
-    return [cleaned.count(), len(cleaned.columns)]
+    return plan.apply(df), report, plan

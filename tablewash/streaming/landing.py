@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.masks import mask_in_order
-from tablewash.operators.profile import missing_expr
 from tablewash.plans.clean import CleaningPlan, fit_cleaning
-from tablewash.schema import EMPLOYEE_COLUMNS
+from tablewash.schema import EMPLOYEE_COLUMNS, missing_expr
 from tablewash.sources import api_json
 from tablewash.sources.html_tables import html_table_cells
 from tablewash.session import path_exists
