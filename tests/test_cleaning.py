@@ -32,13 +32,17 @@ def test_chain_cleans_a_table_as_worked_out_by_hand(spark, tmp_path):
 def test_files_are_cleaned_by_their_own_verdicts(spark, tmp_path):
     rows = [("f1", k, [str(k), "x, \"y\"" if k % 2 else "z"]) for k in range(2, 12)] + [("f1", 12, ["2", "z"]), ("f1", 13, [" n/a", "z"])]
     rows += [("f2", k, ["yes" if k % 3 else "no", None, f"t{k}"]) for k in range(2, 12)]
-    names = [("f1", 0, "n"), ("f1", 1, "kind"), ("f2", 0, "flag"), ("f2", 1, "empty"), ("f2", 2, "note")]
+    # A gap between the 2nd and the 6th, one at the end; the other file's dates have no say.
+    rows += [("f3", k, [f"2020-01-{k:02d}" if k not in (3, 4, 5, 9) else None, str(k)]) for k in range(2, 10)]
+    names = [("f1", 0, "n"), ("f1", 1, "kind"), ("f2", 0, "flag"), ("f2", 1, "empty"), ("f2", 2, "note"),
+             ("f3", 0, "day"), ("f3", 1, "k")]
     plans, scores = clean_files(spark.createDataFrame(rows, "file string, row long, cells array<string>"),
                                 spark.createDataFrame(names, "file string, position int, name string"), f"{tmp_path}/o")
     kinds = {(r.file, r.name): (r.kind, r.dropped) for r in plans.collect()}
     assert kinds == {("f1", "n"): ("numeric", False), ("f1", "kind"): ("category", False),
-                     ("f2", "flag"): ("boolean", False), ("f2", "empty"): ("text", True), ("f2", "note"): ("text", False)}
-    assert {(r.file, r.rows_before, r.rows_after) for r in scores.collect()} == {("f1", 12, 11), ("f2", 10, 10)}
+                     ("f2", "flag"): ("boolean", False), ("f2", "empty"): ("text", True), ("f2", "note"): ("text", False),
+                     ("f3", "day"): ("datetime", False), ("f3", "k"): ("numeric", False)}
+    assert {(r.file, r.rows_before, r.rows_after) for r in scores.collect()} == {("f1", 12, 11), ("f2", 10, 10), ("f3", 8, 8)}
 
     def read(name):
         parts = sorted(glob.glob(f"{tmp_path}/o/csv/file={name}/part-*"))
@@ -47,6 +51,7 @@ def test_files_are_cleaned_by_their_own_verdicts(spark, tmp_path):
     one, two = read("f1"), read("f2")
     assert one[0] == ["n", "kind"] and one[2] == ["3.0", 'x, "y"'] and one[-1] == ["6.0", "z"] and len(one) == 12
     assert two[0] == ["flag", "note"] and two[1] == ["true", "t2"] and two[2] == ["false", "t3"]
+    assert [line[0] for line in read("f3")[1:]] == [f"2020-01-{d:02d} 00:00:00" for d in (2, 3, 4, 5, 6, 7, 8, 8)]
     report = [json.loads(line) for part in glob.glob(f"{tmp_path}/o/report/file=f1/part-*") for line in open(part)]
     assert [r["name"] for r in report] == ["f1"]
 
