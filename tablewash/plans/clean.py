@@ -50,6 +50,7 @@ class CleaningPlan:
     compare: list[str]
     order_col: str | None
     types: dict
+    original_types: dict[str, str] = field(default_factory=dict)
     dropped: list[str] = field(default_factory=list)
     fills: dict = field(default_factory=dict)
     datetime_fill: dict = field(default_factory=dict)
@@ -81,8 +82,12 @@ class CleaningPlan:
             return drop_duplicates_keep_first(prepared, self.compare, self.order_col)
         return prepared.dropDuplicates(self.compare)
 
-    def apply(self, df: DataFrame, deduplicated: bool = False) -> DataFrame:
-        """The cleaned table of ``df`` (raw columns), without refitting."""
+    def apply(self, df: DataFrame, deduplicated: bool = False, fill_times: bool = True) -> DataFrame:
+        """The cleaned table of ``df`` (raw columns), without refitting.
+
+        Without ``fill_times`` missing dates stay missing, for :meth:`with_times`
+        to fill once all rows between known dates are there.
+        """
         data = df if deduplicated else self.deduplicated(self.prepared(df))
         data = types.TypePlan.from_dict(self.types).apply(data)
         data = data.drop(*[c for c in self.dropped if c in data.columns])
@@ -108,14 +113,20 @@ class CleaningPlan:
                 capped = plan.cap(values)
                 data = data.select(*[capped[c].alias(c) if c in plan.columns and plan.columns[c].action != "skip"
                                      else F.col(c) for c in data.columns])
+        if fill_times:
+            data = self.with_times(data)
+        if self.masking:
+            data = sensitive.mask_columns(data, self.masking)
+        return data
+
+    def with_times(self, data: DataFrame) -> DataFrame:
+        """Cleaned rows with their missing dates interpolated in landing order, or dropped."""
         for c, how in self.datetime_fill.items():
             if how == "drop_rows":
                 data = data.where(F.col(c).isNotNull())
-            elif self.order_col:
+            else:
                 filled = fill_in_order(data, self.order_col, F.col(c), how, whole_rows=True)
                 data = filled.select(*[F.col("value" if x == c else f"row.{x}").alias(x) for x in data.columns])
-        if self.masking:
-            data = sensitive.mask_columns(data, self.masking)
         return data
 
 
@@ -130,12 +141,12 @@ def _numbers(counts: DataFrame, columns) -> DataFrame:
         .where("value is not null").groupBy("key", "value").agg(F.sum("n").alias("n"))
 
 
-def fit_counts(plan: CleaningPlan, counts: DataFrame, types_before: dict[str, str],
+def fit_counts(plan: CleaningPlan, counts: DataFrame,
                numeric_strategy: str = "median", categorical_strategy: str = "mode",
                datetime_strategy: str = "interpolate", drop_threshold: float = 0.6,
                outlier_method: str = "cap", iqr_multiplier: float = 1.5, exclude_cols=(), untyped_cols=(),
                enable_masking: bool = False, masking_columns: dict | None = None,
-               settled_types: dict | None = None, progress=lambda step: None) -> dict:
+               settled: CleaningPlan | None = None, expect_gaps: bool = False, progress=lambda step: None) -> dict:
     """Complete ``plan`` from value counts alone and return the report's sections.
 
     ``counts`` is ``(column, value, n)`` of the tidied rows without their
@@ -143,6 +154,7 @@ def fit_counts(plan: CleaningPlan, counts: DataFrame, types_before: dict[str, st
     the columns' types by name.  ``settled_types`` keeps the types of an earlier
     plan, so that batches cleaned by either can be read as one table.
     """
+    types_before = plan.original_types
     strings = [c for c, kind in types_before.items() if kind == "string"]
     stats = {r["column"]: r for r in value_statistics(counts).collect()}
     n = max((r["n_rows"] for r in stats.values()), default=0)
@@ -154,7 +166,7 @@ def fit_counts(plan: CleaningPlan, counts: DataFrame, types_before: dict[str, st
 
     progress(3)
     keep_type = {*personal, *mask_map, *untyped_cols, *([plan.order_col] if plan.order_col else [])}
-    chosen = types.TypePlan.from_dict(settled_types) if settled_types else types.choose_types(
+    chosen = types.TypePlan.from_dict(settled.types) if settled else types.choose_types(
         {c: kind for c, kind in types_before.items() if c not in keep_type}, stats)
     plan.types = chosen.to_dict()
     report = {"type_conversions": {c: {"original": v.original_type, "converted_to": v.converted_to,
@@ -176,50 +188,55 @@ def fit_counts(plan: CleaningPlan, counts: DataFrame, types_before: dict[str, st
         present |= {r["column"]: r["n"] for r in read.collect()}
     gaps = report["missing_values"] = {c: {"missing_pct": percent_1dp(n - present[c], n), "n_missing": n - present[c]}
                                        for c in types_before if present[c] < n and c != plan.order_col}
-    plan.dropped = [c for c, entry in gaps.items() if entry["n_missing"] / n > drop_threshold]
-    for c in plan.dropped:
+    plan.dropped = list(settled.dropped) if settled else [c for c, entry in gaps.items() if entry["n_missing"] / n > drop_threshold]
+    for c in {*plan.dropped} & {*gaps}:
         gaps[c]["action"] = f"dropped column (>{int(drop_threshold * 100)}% missing)"
 
     number_cols = [c for c in types_before if kind(c) == "number" and c not in {*plan.dropped, *mask_map, plan.order_col}]
     numbers = by_rank(_numbers(counts, number_cols)) if number_cols else None
-    gappy = [c for c in number_cols if c in gaps]
+    filled = [c for c in types_before if c not in {*plan.dropped, plan.order_col} and (c in gaps or expect_gaps)]
     middle = {}
-    if gappy and numeric_strategy == "median":
+    if numbers is None or not {*filled} & {*number_cols}:
+        pass
+    elif numeric_strategy == "median":
         middle = {r["key"]: r["q"][0] for r in exact_quantiles(numbers, [0.5]).collect()}
-    elif gappy and numeric_strategy == "mean":
-        middle = {r["key"]: r["m"] for r in numbers.groupBy("key").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("m")).collect()}
-    elif gappy:
-        middle = dict.fromkeys(gappy, 0.0)
+    elif numeric_strategy == "mean":
+        middle = {r["key"]: r["m"] for r in numbers.groupBy("key").agg(
+            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("m")).collect()}
+    else:
+        middle = dict.fromkeys(number_cols, 0.0)
     plan.fills, plan.datetime_fill = {}, {}
-    for c, entry in gaps.items():
-        if c in plan.dropped:
-            continue
+    for c in filled:
+        action = None
         if kind(c) == "number":
             if c in number_cols and middle.get(c) is not None:
                 plan.fills[c] = ["number", middle[c]]
-                entry["action"] = f"filled with {numeric_strategy} ({middle[c]:.2f})"
+                action = f"filled with {numeric_strategy} ({middle[c]:.2f})"
         elif kind(c) == "boolean":
-            plan.fills[c] = ["boolean", stats[c]["mostly_true"]]
-            entry["action"] = f"filled with mode ({stats[c]['mostly_true']})"
+            mode = bool(c in stats and stats[c]["mostly_true"])
+            plan.fills[c] = ["boolean", mode]
+            action = f"filled with mode ({mode})"
         elif kind(c) == "datetime":
-            plan.datetime_fill[c] = entry["action"] = datetime_strategy if plan.order_col else "drop_rows"
+            if c in gaps or c in dates:
+                plan.datetime_fill[c] = action = datetime_strategy if plan.order_col else "drop_rows"
         else:
-            mode = stats[c]["mode"] if categorical_strategy == "mode" else missing.MISSING_LABEL
+            mode = missing.MISSING_LABEL if categorical_strategy != "mode" else stats[c]["mode"] if c in stats else None
             plan.fills[c] = ["text", missing.UNKNOWN_LABEL if mode is None else mode]
-            entry["action"] = f"filled with '{plan.fills[c][1]}'"
+            action = f"filled with '{plan.fills[c][1]}'"
+        if action and c in gaps:
+            gaps[c]["action"] = action
 
     progress(5)
     fenced = [c for c in number_cols if c not in exclude_cols]
     found = outliers.OutlierPlan(method=outlier_method)
     if fenced:
         # Fences are those of the filled columns: each fill counts as often as it is used.
-        filled = [(c, float(plan.fills[c][1]), gaps[c]["n_missing"]) for c in fenced if c in plan.fills]
-        whole = numbers.where(F.col("key").isin(*fenced)).select("key", "value", "n")
-        if filled:
-            whole = by_rank(whole.union(counts.sparkSession.createDataFrame(filled, "key string, value double, n bigint"))
-                            .groupBy("key", "value").agg(F.sum("n").alias("n")))
-        else:
-            whole = numbers.where(F.col("key").isin(*fenced))
+        added = [(c, float(plan.fills[c][1]), gaps[c]["n_missing"]) for c in fenced if c in plan.fills and c in gaps]
+        whole = numbers.where(F.col("key").isin(*fenced))
+        if added:
+            whole = by_rank(whole.select("key", "value", "n").union(
+                counts.sparkSession.createDataFrame(added, "key string, value double, n bigint"))
+                .groupBy("key", "value").agg(F.sum("n").alias("n")))
         quartiles = {r["key"]: r["q"] for r in exact_quantiles(whole, (0.25, 0.75)).collect()}
         found = outliers.fit_counted(whole, fenced, quartiles, iqr_multiplier, outlier_method)
     plan.outliers = found.to_dict()
@@ -239,7 +256,8 @@ def start_plan(df: DataFrame, order_col: str | None = None, compare=None) -> Cle
     """A plan that names and tidies the columns of ``df`` and tells equal rows, without anything fitted yet."""
     names = standard_names(df.columns)
     text = [n for n, f in zip(names, df.schema.fields) if isinstance(f.dataType, T.StringType)]
-    return CleaningPlan(df.columns, names, text, list(compare or [c for c in names if c != order_col]), order_col, {})
+    return CleaningPlan(df.columns, names, text, list(compare or [c for c in names if c != order_col]), order_col, {},
+                        {n: f.dataType.simpleString() for n, f in zip(names, df.schema.fields)})
 
 
 def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None, unique_rows_path: str | None = None,
@@ -272,7 +290,7 @@ def fit_cleaning(df: DataFrame, order_col: str | None = None, compare=None, uniq
         deduped = df.sparkSession.read.schema(deduped.schema).parquet(unique_rows_path)
     counted = [c for c in deduped.columns if c != order_col]
     counts = stored(value_counts(deduped, counted), "value-counts")
-    report |= fit_counts(plan, counts, dict(deduped.dtypes), progress=progress, **options)
+    report |= fit_counts(plan, counts, progress=progress, **options)
     n_before = df.count()
     n_after = counts.where(F.col("column") == counted[0]).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return plan, {"duplicates_removed": n_before - n_after, "original_shape": [n_before, len(df.columns)], **report}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.masks import mask_in_order
-from tablewash.plans.clean import CleaningPlan, fit_cleaning
+from tablewash.plans.incremental import IncrementalCleaning
 from tablewash.schema import EMPLOYEE_COLUMNS, missing_expr
 from tablewash.sources import api_json
 from tablewash.sources.html_tables import html_table_cells
@@ -171,35 +171,13 @@ def stream_clean(spark: SparkSession, landing: str, out: str, checkpoint: str, s
                  initial: DataFrame, refit_every: int = 4) -> DataFrame:
     """Rows cleaned as they land with a plan fitted on earlier data, refitted on a schedule.
 
-    The first plan is fitted on ``initial``; every ``refit_every`` batches the
-    plan is refitted on everything cleaned so far.  Plans are saved per
-    version next to the output, so a restart reuses the plan a batch used.
+    The first plan is fitted on ``initial``; after every ``refit_every`` batches
+    a new one follows from the value counts saved so far, with the same column
+    types.  Repeats are recognised across batches, and missing dates are
+    interpolated over everything that has landed.
     """
-    stream = landed_stream(spark, landing, schema)
-
-    def fit(df: DataFrame) -> CleaningPlan:
-        plan, _ = fit_cleaning(df, order_col="row_id", compare=list(EMPLOYEE_COLUMNS), exclude_cols=("row_id",))
-        return plan
-
-    def plan_for(batch_id: int, batch: DataFrame) -> CleaningPlan:
-        version = batch_id // refit_every
-        path = f"{out}/plans/version={version}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return CleaningPlan.from_json(spark.read.text(path).first()[0])
-        if version == 0:
-            plan = fit(initial)
-        else:
-            # Refit on rows landed up to this batch (the folder may already hold later files).
-            until = batch.agg(F.max("loaded_at")).first()[0]
-            landed_so_far = spark.read.schema(schema).parquet(landing).where(F.col("loaded_at") <= F.lit(until))
-            plan = fit(landed_so_far)
-        spark.createDataFrame([(plan.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
-        return CleaningPlan.from_json(spark.read.text(path).first()[0])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        plan = plan_for(batch_id, batch)
-        _write_batch(plan.apply(batch), f"{out}/rows/batch={batch_id}")
-
-    run_available(stream, checkpoint, handle)
-    return spark.read.parquet(f"{out}/rows")
-
+    state = IncrementalCleaning(spark, out, "row_id", EMPLOYEE_COLUMNS, untyped_cols=("source_file",))
+    state.start(initial)
+    run_available(landed_stream(spark, landing, schema), checkpoint,
+                  lambda batch, batch_id: state.add(batch, batch_id, batch_id // refit_every))
+    return state.result()
