@@ -1,7 +1,7 @@
 """Cleans rows batch by batch as they land, with the result of one run over all of them.
 
 A state folder keeps, per batch, what later batches need: a hash and the
-landing number of every different row, in hash buckets, to recognise repeats;
+landing number of every different row, to recognise repeats;
 the value counts of those rows, from which a plan can be fitted anew without
 reading the rows again; and the cleaned rows, with gaps in their dates.  Gaps are
 closed when the result is read, as the next known date may land in any later batch.
@@ -25,9 +25,6 @@ from tablewash.plans.clean import CleaningPlan, fit_counts, start_plan
 from tablewash.session import path_exists
 from tablewash.tables import stored
 
-#: Folders that the hashes of known rows are dealt into.
-BUCKETS = 16
-
 
 def row_hash(columns) -> Column:
     """128 bits that tell different rows apart; NULL differs from any value and equals NULL."""
@@ -98,24 +95,24 @@ class IncrementalCleaning:
         if batch in self.batches():
             return
         plan, folder = self.plan(version, batch), f"{self._folder}/rows/{batch}-{uuid.uuid4().hex}"
-        number = f"number {rows.schema[self._order].dataType.simpleString()}"
-        unique = drop_duplicates_keep_first(plan.prepared(rows), self._compare, self._order) \
-            .withColumn("_hash", row_hash(self._compare)).withColumn("_bucket", F.pmod("_hash.a", F.lit(BUCKETS)).cast("int"))
-        known = self._kept("known", batch, f"a long, b long, {number}, bucket int")
+        known_type = f"a long, b long, number {rows.schema[self._order].dataType.simpleString()}"
+        unique = stored(drop_duplicates_keep_first(plan.prepared(rows), self._compare, self._order)
+                        .withColumn("_hash", row_hash(self._compare)), "unique-rows")
+        known = self._kept("known", batch, known_type)
         if known is None:
-            known = self._spark.createDataFrame([], f"a long, b long, {number}, bucket int")
-        earlier = known.groupBy("bucket", "a", "b").agg(F.min("number").alias("_earlier"))
-        found = unique.join(earlier, (F.col("_bucket") == F.col("bucket")) & (F.col("_hash.a") == F.col("a"))
-                            & (F.col("_hash.b") == F.col("b")), "left").drop("a", "b", "bucket")
+            known = self._spark.createDataFrame([], known_type)
+        # Only the rows of the batch matter, so its hashes narrow what earlier batches hold first.
+        earlier = known.join(unique.select("_hash.a", "_hash.b"), ["a", "b"], "left_semi") \
+            .groupBy("a", "b").agg(F.min("number").alias("_earlier"))
+        found = unique.join(earlier, (F.col("_hash.a") == F.col("a")) & (F.col("_hash.b") == F.col("b")), "left").drop("a", "b")
         found.where(F.col("_earlier").isNull() | (F.col(self._order) < F.col("_earlier"))).write.parquet(f"{folder}/landed")
         landed = self._spark.read.schema(found.schema).parquet(f"{folder}/landed")
 
-        landed.select("_hash.a", "_hash.b", F.col(self._order).alias("number"), F.col("_bucket").alias("bucket")) \
-            .write.partitionBy("bucket").parquet(f"{folder}/known")
+        landed.select("_hash.a", "_hash.b", F.col(self._order).alias("number")).write.parquet(f"{folder}/known")
         landed.where("_earlier is not null").select(F.col("_earlier").alias("number")).write.parquet(f"{folder}/replaced")
-        new = landed.where("_earlier is null").drop("_earlier", "_hash", "_bucket")
+        new = landed.where("_earlier is null").drop("_earlier", "_hash")
         value_counts(new, [c for c in new.columns if c != self._order]).write.parquet(f"{folder}/counts")
-        plan.apply(landed.drop("_earlier", "_hash", "_bucket"), deduplicated=True, fill_times=False).write.parquet(f"{folder}/cleaned")
+        plan.apply(landed.drop("_earlier", "_hash"), deduplicated=True, fill_times=False).write.parquet(f"{folder}/cleaned")
         self._note("batches", "batch long, folder string", batch, folder)
 
     def result(self) -> DataFrame:
