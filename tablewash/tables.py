@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.session import fresh_output_dir
 
 
+#: Frees the files of a finished query's exchanges at once instead of when the driver next collects garbage.
+_FREE_EXCHANGES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Write a new table and free the disk that its exchanges took; nothing else reads these."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_EXCHANGES, "false")
+    conf.set(_FREE_EXCHANGES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_EXCHANGES, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
@@ -14,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor is lost.
     """
     path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -26,7 +41,7 @@ class Scratch:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name``, which must be new, and read it back."""
-        df.write.parquet(f"{self._folder}/{name}")
+        _write(df, f"{self._folder}/{name}")
         self._made.add(name)
         return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
 
