@@ -12,7 +12,7 @@ prefix tree, which decides every link exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tablewash.tables import Scratch
 WIDESPREAD = 1 << 16
 #: Shingles of one task of the exact join; larger clusters are joined block by block.
 BLOCK_SHINGLES = 4_000_000
+#: Parts in which entries are compared across the corpus, one after the other.
+SLICES = 4
 #: A set that links must share one in so many of its shingles within its compared entries.
 COMPANY = 25
 _TOP = np.uint64(1 << 63)
@@ -50,40 +52,54 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["shingle", "n"])
 
 
-def _ordered_sets(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.RecordBatch]:
-    """Per text: number of shingles, a hash of the set, and the set in the shared order.
+def _ordered(texts: pa.Array, widespread) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sets of some texts in the shared order, their bounds, and a hash of each set."""
+    values, ranks = widespread.value
+    grams, bounds = _sets(texts)
+    if len(values):
+        at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
+        grams, bounds = distinct(np.where(values[at] == grams, _TOP | ranks[at], grams), bounds)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    return grams, bounds, mix((total[bounds[1:]] - total[bounds[:-1]]) ^ np.diff(bounds).astype(np.uint64))
+
+
+def _new(signature: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which signatures the task meets for the first time."""
+    first = np.zeros(len(signature), bool)
+    own, where = np.unique(signature, return_index=True)
+    first[where] = [x not in seen for x in own.tolist()]
+    seen.update(own.tolist())
+    return first
+
+
+def _heads(batches: Iterator[pa.RecordBatch], widespread) -> Iterator[pa.RecordBatch]:
+    """Per text: number of shingles, a hash of the set, and the set's head in the shared order.
 
     A set that an earlier text of the task has keeps only its hash, so that
     groups of copies shrink before anything is exchanged.
     """
-    values, ranks = widespread.value
     seen: set[int] = set()
     for batch in pieces(batches, 1):
-        grams, bounds = _sets(batch.column(1))
-        if len(values):
-            at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
-            grams = np.where(values[at] == grams, _TOP | ranks[at], grams)
-            grams, bounds = distinct(grams, bounds)
+        grams, bounds, signature = _ordered(batch.column(1), widespread)
         n = np.diff(bounds)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
-        signature = mix((total[bounds[1:]] - total[bounds[:-1]]) ^ n.astype(np.uint64))
-        first = np.zeros(len(n), bool)
-        own, where = np.unique(signature, return_index=True)
-        first[where] = [x not in seen for x in own.tolist()]
-        seen.update(own.tolist())
-        head = np.where(first, np.minimum(n, n - -(-8 * n // 10) + 1 + n // COMPANY), 0)
-        place = np.arange(len(grams)) - np.repeat(bounds[:-1], n)
-        in_head = place < np.repeat(head, n)
-        in_rest = ~in_head & np.repeat(first, n)
-        lengths = lambda part: pa.array(np.concatenate([[0], np.cumsum(part)]).astype(np.int32))
-        rest = np.where(first, n - head, 0)
+        head = np.where(_new(signature, seen), np.minimum(n, n - -(-8 * n // 10) + 1 + n // COMPANY), 0)
+        in_head = np.arange(len(grams)) - np.repeat(bounds[:-1], n) < np.repeat(head, n)
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(n.astype(np.int32)),
-            pa.array(signature.view(np.int64), mask=n == 0),
-            pa.ListArray.from_arrays(lengths(head), pa.array(grams[in_head].view(np.int64))),
-            pa.Array.from_buffers(pa.binary(), len(n), [None, lengths(8 * rest).buffers()[1],
-                                                        pa.py_buffer(grams[in_rest].tobytes())]),
-        ], names=["id", "n_shingles", "signature", "head", "rest"])
+            batch.column(0), pa.array(n.astype(np.int32)), pa.array(signature.view(np.int64), mask=n == 0),
+            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(head)]).astype(np.int32)),
+                                     pa.array(grams[in_head].view(np.int64)))], names=["id", "n_shingles", "signature", "head"])
+
+
+def _whole_sets(batches: Iterator[pa.RecordBatch], widespread, members) -> Iterator[pa.RecordBatch]:
+    """The whole sets, once in a task, of those texts whose signature the filter lets through."""
+    seen: set[int] = set()
+    for batch in pieces(batches, 0):
+        grams, bounds, signature = _ordered(batch.column(0), widespread)
+        wanted = np.flatnonzero(members.value(signature) & (np.diff(bounds) > 0))
+        wanted = wanted[_new(signature[wanted], seen)]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(signature[wanted].view(np.int64)),
+            pa.array([grams[bounds[k]:bounds[k + 1]].tobytes() for k in wanted.tolist()], pa.binary())], names=["signature", "grams"])
 
 
 def _may_be_in(batches: Iterator[pa.RecordBatch], members) -> Iterator[pa.RecordBatch]:
@@ -155,9 +171,7 @@ def tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
 def _joined(rows: pa.Table) -> pa.Table:
     """Links inside one cluster, or between two blocks of a large one: each set with one linked set and its count."""
     signature, first = np.unique(rows["signature"].to_numpy(), return_index=True)
-    heads, rests = rows["head"].take(first).to_pylist(), rows["rest"].take(first).to_pylist()
-    sets = [np.concatenate([np.array(h, np.int64).view(np.uint64), np.frombuffer(r, np.uint64)])
-            for h, r in zip(heads, rests)]
+    sets = [np.frombuffer(grams, np.uint64) for grams in rows["grams"].take(first).to_pylist()]
     block = rows["block"].take(first).to_numpy()
     across = rows["left"][0].as_py() != rows["right"][0].as_py()
     parent = list(range(len(sets)))
@@ -201,8 +215,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     id_type = rows.schema["id"].dataType.simpleString()
     tables = Scratch(spark, "similar-groups")
     sets = tables.store(rows.mapInArrow(
-        partial(_ordered_sets, widespread=widespread),
-        f"id {id_type}, n_shingles int, signature long, head array<long>, rest binary"), "sets")
+        partial(_heads, widespread=widespread), f"id {id_type}, n_shingles int, signature long, head array<long>"), "sets")
     texts = tables.store(sets.select("id", "n_shingles", "signature"), "texts")
     whole = sets.where("size(head) > 0")
 
@@ -214,10 +227,15 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     # 48 bits of a shingle do here: should two meet, they only add candidates.
     entries = whole.select("signature", "n_shingles", F.posexplode("head").alias("place", "shingle")).select(
         "signature", F.col("shingle").bitwiseAND((1 << 48) - 1).alias("shingle"), F.expr("(bigint(n_shingles) << 32) + place").alias("size_and_place"))
-    shared = tables.store(
-        entries.withColumn("close", F.coalesce(5 * F.lag(size).over(by_length) >= 4 * size, F.lit(False)))
-        .withColumn("close", F.col("close") | F.coalesce(F.lead("close").over(by_length), F.lit(False)))
-        .where("close").drop("close"), "shared")
+    # Slices by shingle keep the disk that an exchange takes small beside the texts.
+    close = []
+    for k in range(SLICES):
+        part = entries.where(F.pmod("shingle", F.lit(SLICES)) == k) \
+            .withColumn("close", F.coalesce(5 * F.lag(size).over(by_length) >= 4 * size, F.lit(False))) \
+            .withColumn("close", F.col("close") | F.coalesce(F.lead("close").over(by_length), F.lit(False)))
+        close.append(tables.store(part.where("close").drop("close"), f"shared-{k}"))
+    tables.drop("sets")
+    shared = reduce(DataFrame.union, close)
     enough = shared.groupBy("signature").agg(F.count("*").alias("n"), F.max(size).alias("size")) \
         .where(f"n > 4 * size div {5 * COMPANY}").select("signature")
     # The smaller of them has n - place >= (4 / 9) * (both lengths) at the first entry
@@ -230,7 +248,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     heads = runs.withColumn("first", F.last(F.when(~F.col("open"), F.col("signature")), True).over(so_far))
     clusters = connected_components(heads.where("open").select(F.col("signature").alias("a"),
                                                                F.col("first").alias("b")))
-    tables.drop("shared")
+    for k in range(SLICES):
+        tables.drop(f"shared-{k}")
 
     members = clusters.join(texts.groupBy("signature").agg(F.first("n_shingles").alias("n_shingles")),
                             F.col("node") == F.col("signature"))
@@ -241,11 +260,10 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
         .select("root", "signature", "block", F.least("block", "other").alias("left"),
                 F.greatest("block", "other").alias("right")))
-    clustered = whole.select("signature", "head", "rest").mapInArrow(
-        partial(_may_be_in, members=hash_filter(clusters, "node")), "signature long, head array<long>, rest binary")
+    clustered = rows.select("text").mapInArrow(partial(
+        _whole_sets, widespread=widespread, members=hash_filter(clusters, "node")), "signature long, grams binary")
     links = tables.store(placed.join(clustered, "signature").groupBy("root", "left", "right")
                          .applyInArrow(_joined, "signature long, linked long, n_links long"), "links")
-    tables.drop("sets")
 
     found = connected_components(links.select(F.col("signature").alias("a"), F.col("linked").alias("b")))
     found = found.join(links.groupBy("signature").agg(F.sum("n_links").alias("n_links")),
