@@ -2,10 +2,15 @@
 
 Words belong to classes found by exchange: starting from any assignment, each
 word moves to the class that makes the corpus's class pairs most predictable.
-The most frequent words settle first, among themselves; then all words of the
-corpus move, sweep by sweep, until few still do or ``SWEEPS`` are done.
-A word's probability is that of its class after the previous word's class,
-times its share of its class.  All counts are taken over the whole corpus.
+The most frequent words settle first, among themselves.  Then all words of the
+corpus move, one half of them in each sweep, until the class pairs predict the
+corpus hardly better than before.  A word's probability is that of its class
+after the previous word's class, times its share of its class.
+
+Texts are turned into word numbers once, so a sweep looks classes up by number.
+Words beyond the ``FREQUENT`` first keep their hashes and get a class like all
+others; only while classes are chosen do they count as one class when they stand
+beside another word.  The final counts of class pairs take in every token.
 """
 
 from __future__ import annotations
@@ -19,17 +24,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.words import pieces, word_hashes
+from tablewash.llm.words import pieces, text_bytes, word_hashes
 from tablewash.tables import Scratch, stored
 
-#: Most frequent words, whose classes every scoring task holds; those of all others are joined.
-FREQUENT = 1 << 16
+#: Most frequent words, whose numbers and classes every task holds; those of all others are joined.
+FREQUENT = 1 << 20
 #: The most frequent of these, whose classes are settled first, among themselves.
 CORE = 1000
 CLASSES = 32
+#: Rounds of the exchange among the core.
 SWEEPS = 8
-#: Sweeps over all words end when words with a smaller share of the tokens move.
-FEW = 0.01
+#: Sweeps over all words end when they add less to the mean log probability of a token.
+LEAST_GAIN = 0.01
+#: Tokens counted at once.
+PART = 1 << 20
 #: Added to every word's count, and to one unseen word's, where words share out a probability.
 UNSEEN = 0.1
 _END = np.uint64(1)
@@ -129,80 +137,147 @@ def exchange(pairs: np.ndarray, fixed: dict[int, int]) -> np.ndarray:
     return classes
 
 
-def _pairs(documents: DataFrame) -> DataFrame:
-    """How often each word stands before each other one in the whole corpus."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 0):
-            words, x = np.unique(_sequence(batch.column(0))[0], return_inverse=True)
-            codes, n = np.unique(_previous(x) * len(words) + x, return_counts=True)
-            words = words.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words[codes // len(words)]), pa.array(words[codes % len(words)]),
-                                              pa.array(n)], names=["before", "after", "n"])
-
-    return documents.select("text").mapInArrow(counted, "before long, after long, n long") \
-        .groupBy("before", "after").agg(F.sum("n").alias("n"))
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Numbers as one binary value per text."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.array((values.itemsize * bounds).astype(np.int32)).buffers()[1], pa.py_buffer(values.tobytes())])
 
 
-def _core_classes(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Class of each of the most frequent words, by exchange among them."""
-    core = _Words(words)
-    width = len(core) + 1
-    end = int(core(np.array([_END]))[0])
-    fixed = {len(core): _OTHER} | ({end: _STOP} if end < len(core) else {})
-    return exchange(_dense(_count(documents, lambda x: _previous(core(x)) * width + core(x)), (width, width)), fixed)[:-1]
+def _numbered(batches: Iterator[pa.RecordBatch], words) -> Iterator[pa.RecordBatch]:
+    """Every text as the numbers of its words, and the hashes of those that have none, in order."""
+    number = _Words(words.value)
+    for batch in pieces(batches, 0):
+        sequence, ends = _sequence(batch.column(0))
+        numbers, bounds = number(sequence), np.concatenate([[0], ends])
+        rare = numbers == len(number)
+        yield pa.RecordBatch.from_arrays([
+            _binary(numbers.astype(np.int32), bounds),
+            _binary(sequence[rare], np.concatenate([[0], np.cumsum(rare)])[bounds])], names=["numbers", "rare"])
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of all tokens of some texts, and the hashes of those without one."""
+    for batch in batches:
+        numbers = text_bytes(batch.column(0))[0].view(np.int32)
+        if len(numbers):
+            yield numbers, text_bytes(batch.column(1))[0].view(np.uint64)
+
+
+def _core_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """How often each of the first words stands before each other one; the last number is any other word."""
+    for numbers, _ in _tokens(batches):
+        numbers = np.minimum(numbers, width - 1).astype(np.int64)
+        yield _tally(_previous(numbers) * width + numbers)
+
+
+def _beside(batches: Iterator[pa.RecordBatch], words, kinds) -> Iterator[pa.RecordBatch]:
+    """How often each class stands before each word, and after it (these codes follow the others)."""
+    for numbers, rare in _tokens(batches):
+        near, seen = kinds.value[numbers], 0
+        before, after = _previous(near), np.append(near[1:], near[:1])
+        for at in range(0, len(numbers), PART):
+            part = numbers[at:at + PART].astype(np.int64)
+            without = part == len(words.value)
+            own, place = np.unique(rare[seen:seen + np.count_nonzero(without)], return_inverse=True)
+            seen += len(place)
+            part[without] += place
+            names = np.concatenate([words.value, own]).view(np.int64)
+            codes, n = np.unique(np.concatenate([2 * _ALL * part + before[at:at + PART],
+                                                 2 * _ALL * part + _ALL + after[at:at + PART]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names[codes // (2 * _ALL)]), pa.array((codes % (2 * _ALL)).astype(np.int32)),
+                                              pa.array(n)], names=["word", "code", "n"])
+
+
+def _before_rare(batches: Iterator[pa.RecordBatch], words) -> Iterator[pa.RecordBatch]:
+    """Words without a number, each with the word before it."""
+    for numbers, rare in _tokens(batches):
+        without = numbers == len(words.value)
+        names = np.append(words.value, np.uint64(0))[numbers]
+        names[without] = rare
+        yield pa.RecordBatch.from_arrays([pa.array(x[without].view(np.int64)) for x in (_previous(names), names)],
+                                         names=["before", "after"])
+
+
+def _best_classes(batches: Iterator[pa.RecordBatch], fit: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
+    """Give each word whose turn it is, and each without a class, the class that suits the classes beside it best."""
+    for batch in batches:
+        word, old, beside = batch["word"].to_numpy(), batch["class"].to_numpy(), batch["beside"]
+        entries, around = beside.flatten(), np.zeros((len(word), 2 * _ALL))
+        row = np.repeat(np.arange(len(word)), np.asarray(beside.value_lengths()))
+        around[row, entries.field(0).to_numpy()] = entries.field(1).to_numpy()
+        moves = (old == _OTHER) | (old != _STOP) & ((word >> 7 & 1) == turn)
+        new = np.where(moves, (around @ fit).argmax(1), old)
+        yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], batch["number"], pa.array(new.astype(np.int32))],
+                                         names=["word", "n", "number", "class"])
+
+
+def predictability(joint: np.ndarray) -> float:
+    """Log probability of all classes, each after the one before it, less that of the classes alone."""
+    return _xlogx(joint).sum() - _xlogx(joint.sum(0)).sum() - _xlogx(joint.sum(1)).sum() + _xlogx(joint.sum())
+
+
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """The most frequent words, ``FREQUENT`` at most, in falling order."""
+    level = F.floor(8 * F.log2("n"))
+    least, taken = 0, 0
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > FREQUENT:
+            least = r["level"] + 1
+            break
+    top = counts.where(level >= least).toArrow()
+    word, n = top["word"].to_numpy(), top["n"].to_numpy()
+    return word[np.lexsort((word, -n))]
 
 
 def _fit_classes(documents: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``(word, n, class)`` of every word of ``counts``, and how often each class stands before each other one."""
-    spark = documents.sparkSession
-    scratch = Scratch(spark, "word-classes")
-    core = counts.orderBy(F.desc("n"), "word").limit(CORE).toPandas()["word"].to_numpy(np.int64)
-    settled = spark.createDataFrame(list(zip(core.tolist(), _core_classes(documents, core.view(np.uint64)).tolist())),
-                                    "word long, class long")
-    first = F.when(F.col("word") == int(_END), _STOP).otherwise(F.coalesce("class", F.lit(_OTHER))).cast("long")
-    classes = scratch.store(counts.join(F.broadcast(settled), "word", "left").select("word", "n", first.alias("class")),
-                            "classes-0")
-    pairs = scratch.store(_pairs(documents), "pairs")
-    tokens, moved = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], None
-    for sweep in range(SWEEPS + 1):
-        near = classes.select(F.col("word").alias("near"), F.col("class").alias("code"))
-        following = pairs.join(near, F.col("after") == F.col("near")).select(
-            F.col("before").alias("word"), (F.col("code") + _ALL).alias("code"), F.col("n").alias("times"))
-        preceding = pairs.join(near, F.col("before") == F.col("near")).select(
-            F.col("after").alias("word"), "code", F.col("n").alias("times"))
-        beside = scratch.store(following.union(preceding).groupBy("word", "code").agg(F.sum("times").alias("times"))
-                               .join(classes, "word").select("word", "code", "times", "n", "class"), f"beside-{sweep}")
-        joint = _dense(beside.where(F.col("code") >= _ALL)
-                       .groupBy((F.col("class") * _ALL + F.col("code") - _ALL).alias("code"))
-                       .agg(F.sum("times").alias("n")), (_ALL, _ALL))
-        if sweep == SWEEPS or moved is not None and moved <= FEW * tokens:
+    """``(word, n, number, class)`` of every word, and how often each class stands before each other one.
+
+    Words with a number are the most frequent ones; 0 is the end of a text.
+    """
+    spark, scratch = documents.sparkSession, Scratch(documents.sparkSession, "word-classes")
+    names = np.append(int(_END), _most_frequent(counts.where(F.col("word") != int(_END))))
+    words = spark.sparkContext.broadcast(names.view(np.uint64))
+    texts = scratch.store(documents.select("text").mapInArrow(partial(_numbered, words=words), "numbers binary, rare binary"), "texts")
+
+    core = min(CORE, len(names))
+    pairs = texts.mapInArrow(partial(_core_pairs, width=core + 1), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    kinds = np.full(len(names) + 1, _OTHER, np.int32)
+    kinds[:core] = exchange(_dense(pairs, (core + 1, core + 1)), {0: _STOP, core: _OTHER})[:-1]
+    numbers = spark.createDataFrame(pa.table({"word": names, "number": np.arange(len(names), dtype=np.int32), "class": kinds[:-1]}))
+    classes = scratch.store(counts.join(numbers, "word", "left").select(
+        "word", "n", "number", F.coalesce("class", F.lit(_OTHER)).alias("class")), "classes-0")
+
+    tokens, reached, sweep = max(1, counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]), -np.inf, 0
+    while True:
+        shared = spark.sparkContext.broadcast(kinds)
+        found = texts.mapInArrow(partial(_beside, words=words, kinds=shared), "word long, code int, n long")             .groupBy("word", "code").agg(F.sum("n").alias("times"))             .groupBy("word").agg(F.collect_list(F.struct("code", "times")).alias("beside"))  # 2 * _ALL entries at most
+        beside = scratch.store(found.join(classes, "word"), f"beside-{sweep}")
+        near = _dense(beside.select("class", F.inline("beside")).groupBy((F.col("class") * 2 * _ALL + F.col("code")).alias("code"))
+                      .agg(F.sum("times").alias("n")), (_ALL, 2 * _ALL))
+        now = predictability(near[:, _ALL:]) / tokens
+        if now < reached + LEAST_GAIN:
             break
-        likely = joint + 0.5
-        fit = np.concatenate([np.log(likely / likely.sum(0)), np.log(likely / likely.sum(1)[:, None]).T])[:, :CLASSES]
-        better = scratch.store(beside.repartition("word").mapInArrow(
-            partial(_best_classes, fit=fit), "word long, n long, class long, moved boolean"), f"classes-{sweep + 1}")
-        moved = better.where("moved").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        classes = better.drop("moved")
+        likely = near.reshape(_ALL, 2, _ALL) + 0.5
+        fit = np.log(likely / likely.sum(2, keepdims=True)).reshape(_ALL, 2 * _ALL)[:CLASSES].T
+        classes = scratch.store(beside.mapInArrow(partial(_best_classes, fit=fit, turn=sweep % 2),
+                                                  "word long, n long, number int, class int"), f"classes-{sweep + 1}")
+        moved = classes.where("number is not null").select("number", "class").toArrow()
+        kinds = kinds.copy()
+        kinds[moved["number"].to_numpy()] = moved["class"].to_numpy()
         scratch.drop(f"beside-{sweep}")
         scratch.drop(f"classes-{sweep}")
-    scratch.drop("pairs")
+        reached, sweep = now, sweep + 1
+
+    joint = near[:, _ALL:].copy()
+    joint[:, _OTHER] = 0
+    kind = classes.select("word", "class")
+    to_rare = texts.mapInArrow(partial(_before_rare, words=words), "before long, after long").groupBy("before", "after").count()         .join(kind.toDF("before", "a"), "before").join(kind.toDF("after", "b"), "after")
+    joint += _dense(to_rare.groupBy((F.col("a") * _ALL + F.col("b")).alias("code")).agg(F.sum("count").alias("n")), (_ALL, _ALL))
+    scratch.drop("texts")
     return classes, joint
 
 
-def _best_classes(batches: Iterator[pa.RecordBatch], fit: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Class of each word in the partition that suits the classes beside it best; the end of a text keeps its own."""
-    rows = list(batches)
-    if rows:
-        word, code, times, n, old = (np.concatenate([r.column(k).to_numpy() for r in rows]) for k in range(5))
-        words, first, at = np.unique(word, return_index=True, return_inverse=True)
-        around = np.zeros((len(words), 2 * _ALL))
-        around[at, code] = times
-        old = old[first]
-        new = np.where(old == _STOP, _STOP, (around @ fit).argmax(1))
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n[first]), pa.array(new), pa.array(new != old)],
-                                         names=["word", "n", "class", "moved"])
-
-
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Per text: both models' sums over its frequent words, and its other words with what stands beside them."""
     words, counts, classes, steps, share = shared.value
@@ -243,21 +318,20 @@ def class_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(_count(training, lambda x: x).withColumnRenamed("code", "word"), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    classes, pairs = _fit_classes(training, counts)
+    numbered, pairs = _fit_classes(training, counts)
+    classes = numbered.select("word", "n", "class")
     seen = (pairs.sum(0) + UNSEEN) / (pairs.sum() + UNSEEN * _ALL)
     steps = np.log10((pairs + 5 * seen) / (pairs.sum(1)[:, None] + 5))
     # A word that training lacks is as likely after any class as by word counts alone.
     steps[:, _OTHER] = np.log10(UNSEEN / (totals[0] + UNSEEN * (totals[1] + 1)))
     held = np.log10(np.maximum(pairs.sum(0), 1))
 
-    end = int(_END)
-    top = classes.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    ends = classes.where(F.col("word") == end).first()
-    words = np.append(top["word"].to_numpy(np.int64), end).view(np.uint64)
-    often = np.append(top["n"].to_numpy(float), ends["n"] if ends else 0)
-    kinds = np.append(top["class"].to_numpy(np.int64), _STOP)
+    top = numbered.where("number is not null").select("word", "n", "class").toArrow()
+    words, often, kinds = top["word"].to_numpy(), top["n"].to_numpy().astype(float), top["class"].to_numpy()
+    if not len(words):
+        words, often, kinds = np.array([int(_END)]), np.zeros(1), np.array([_STOP])
     shared = documents.sparkSession.sparkContext.broadcast(
-        (words, often, kinds, steps, np.log10(np.maximum(often, 1)) - held[kinds]))
+        (words.view(np.uint64), often, kinds, steps, np.log10(np.maximum(often, 1)) - held[kinds]))
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = stored(documents.select("doc_id", "text").mapInArrow(
