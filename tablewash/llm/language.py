@@ -78,7 +78,8 @@ def fit(documents: DataFrame, text_col: str = "text", label_col: str = "lang") -
                     [pa.array([np.packbits(row).tobytes() for row in block]),
                      batch.column(1).slice(k * ROWS, len(block))], names=["runs", "label"])
 
-    rows = labelled.where(picked).mapInArrow(packed, "runs binary, label string").toPandas() \
+    # Copies of a picked text count once, so however often one occurs, the sample stays small.
+    rows = labelled.where(picked).dropDuplicates(["text", "label"]).mapInArrow(packed, "runs binary, label string").toPandas() \
         .sort_values(["runs", "label"])
     rows = rows.sample(frac=1, random_state=1)
     unpack = lambda part: _normal(np.unpackbits(

@@ -1,9 +1,10 @@
 """Mergeable text fingerprints that also compare very unequal texts.
 
 A fingerprint keeps every hash of a run of five words that lies below a fixed
-fraction of the hash range, so the fingerprint of joined texts is the union of
-theirs, and a short text's part in a long one can be read off.  Texts with few
-distinct runs keep all of them and are compared on the fixed fraction with larger ones.
+fraction of the hash range, the same for all texts.  So the fingerprint of joined
+texts is the union of theirs, and a short text's part in a long one can be read
+off.  A text without any hash that low keeps its smallest one, which a union
+drops again as soon as it holds a lower one.
 """
 
 from __future__ import annotations
@@ -12,19 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: One in so many hashes is kept.
-FRACTION = 8
-#: Texts with fewer distinct runs keep all.
-SMALL = 128
+FRACTION = 4
 #: Documents that are put in order together when each is matched with its neighbour.
 NEIGHBOURS = 500
 _SEGMENTS = 64
-#: Blocks, of some 40 bytes each, up to which their first rows are looked up by broadcast; beyond, the planner decides.
-SMALL_TABLE = 1_000_000
 _BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the kept hashes, ascending (32 bits each; below 2**32 / FRACTION where it is large).
+    """Add column ``name``: the kept hashes, ascending, 32 bits each.
 
     Case is ignored.  A text of fewer than five words is one run; a null or
     empty text, or one of white space only, has no hashes.
@@ -35,13 +32,14 @@ def sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
         "transform(sequence(0, size(_w) - 5), i -> shiftrightunsigned("
         "xxhash64(_w[i], _w[i + 1], _w[i + 2], _w[i + 3], _w[i + 4]), 32)) end")
     return (rows.withColumn("_w", F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
-            .withColumn("_w", runs).withColumn("_w", F.array_distinct("_w"))
-            .withColumn(name, F.array_sort(F.when(F.size("_w") < SMALL, F.col("_w")).otherwise(_sampled(F.col("_w")))))
-            .drop("_w"))
+            .withColumn("_w", runs).withColumn(name, kept(F.col("_w"))).drop("_w"))
 
 
-def _sampled(hashes: Column) -> Column:
-    return F.filter(hashes, lambda h: h < (1 << 32) // FRACTION)
+def kept(hashes: Column) -> Column:
+    """The fingerprint of some hashes; of those of two fingerprints, the fingerprint of the joined texts."""
+    low = F.filter(hashes, lambda h: h < (1 << 32) // FRACTION)
+    return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))) \
+        .when(F.size(hashes) > 0, F.array(F.array_min(hashes))).otherwise(hashes)
 
 
 def printed(hashes: Column) -> Column:
@@ -54,12 +52,8 @@ def likeness(a: Column, b: Column) -> Column:
 
     Two texts without runs are alike; one without runs is unlike all others.
     """
-    both_small = (F.size(a) < SMALL) & (F.size(b) < SMALL) & \
-        ((F.size(_sampled(a)) < F.size(a)) == (F.size(_sampled(b)) < F.size(b)))
-    x = F.when(both_small, a).otherwise(_sampled(a))
-    y = F.when(both_small, b).otherwise(_sampled(b))
-    smaller = F.least(F.size(x), F.size(y))
-    return F.when(a == b, 1.0).when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(x, y)) / smaller) \
+    smaller = F.least(F.size(a), F.size(b))
+    return F.when(a == b, 1.0).when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / smaller) \
         .cast("double")
 
 
@@ -90,8 +84,6 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     starts = starts.select(F.col("_block").alias("own"), F.col("f.doc_id").alias("first_id"),
                            (-F.col("f.order")).cast("long").alias("first_order"),
                            F.coalesce(F.lead("_block").over(upward), lowest).alias("above"))
-    if _SEGMENTS * (width + 1) <= SMALL_TABLE:
-        starts = F.broadcast(starts)
     borders = (rows.join(starts, F.expr("_block = own and doc_id <=> first_id and _order = first_order"))
                .dropDuplicates(["own"]).withColumn("_block", F.col("above")).withColumn("_extra", F.lit(True))
                .select(rows.columns))

@@ -127,13 +127,20 @@ def test_next_row_and_likeness(spark):
     assert all(r.self == 1.0 for r in got.values())
 
 
-def test_sketch_of_repeated_lines_keeps_every_run(spark):
-    texts = [" ".join([prose(71, 20)] * 30), " ".join([prose(72, 20)] * 30), "again " * 500, "other " * 500]
-    df = sketches.sketch(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "s")
-    kept = {r.doc_id: len(r.s) for r in df.collect()}
-    assert kept == {k: len({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}) for k, t in enumerate(texts)}
-    pairs = df.alias("a").join(df.alias("b"), F.expr("a.doc_id < b.doc_id"))
-    assert {r[0] for r in pairs.select(sketches.likeness(F.col("a.s"), F.col("b.s"))).collect()} == {0.0}
+def test_sketches_tell_containment_of_short_and_long_texts(spark):
+    """Against exact sets of runs: short texts inside a long one, unrelated ones, repeated lines, and joined texts."""
+    long = prose(71, 6000, 4000).split()
+    texts = {0: " ".join(long)} | {k: " ".join(long[40 * k:40 * k + 8 * (k % 10 + 3)]) for k in range(1, 101)}
+    texts |= {200: " ".join([prose(72, 20)] * 30), 201: "again " * 500, 202: "other " * 500}
+    df = sketches.sketch(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "text", "s")
+    whole = df.where("doc_id = 0").select(F.col("s").alias("whole"))
+    got = {r.doc_id: r for r in df.crossJoin(whole).select(
+        "doc_id", "s", sketches.likeness(F.col("s"), F.col("whole")).alias("inside"),
+        sketches.kept(F.concat("s", "whole")).alias("both"), "whole").collect()}
+    inside = [got[k].inside for k in range(1, 101)]
+    assert sum(x == 1.0 for x in inside) >= 97  # a text without a low hash cannot be told
+    assert all(got[k].inside == 0.0 and len(got[k].s) > 0 for k in (200, 201, 202)) and got[201].s != got[202].s
+    assert all(r.both == sorted({*r.s, *r.whole} if len(r.s) > 1 or r.s[0] < 2**30 else r.whole) for r in got.values())
 
 
 def test_pseudonyms_keep_format_and_links(spark):
