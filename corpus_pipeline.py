@@ -16,15 +16,18 @@ from tablewash.tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, or no letter in it.
+    """Name the language of documents without a label, and drop those in which none can be told.
 
-    A corpus without language labels loses the same documents and no others.
+    These have no text, or no letter in it.  A corpus without any language
+    labels loses the same documents, and the others keep no label.
     """
     model = language.fit(docs)
     if not model[0]:
         return docs.where(language.has_letter(F.col("text")))
-    return docs.withColumn("_language", language.predicted(model, F.col("text"))) \
-        .where(F.col("_language.lang_pred") != language.UNDETERMINED).drop("_language")
+    told = docs.select(F.struct("*").alias("document"), language.predicted(model, F.col("text")).alias("told")) \
+        .where(F.col("told.lang_pred") != language.UNDETERMINED)
+    named = {"lang": F.coalesce("document.lang", "told.lang_pred")}
+    return told.select([named.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,11 +38,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """
     row = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     groups = similar.similar_groups(docs.select(row.alias("row"), "text"), id_col="row")
-    others = groups.where("row <> component_id").select(F.col("row.file").alias("_other_file"),
-                                                        F.col("row.place").alias("_other_place"))
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    return placed.join(others, (F.col("_file") == F.col("_other_file")) & (F.col("_place") == F.col("_other_place")), "left_anti") \
-        .drop("_file", "_place")
+    others = groups.where("row <> component_id").select(F.struct("row.file", "row.place").alias("other"))
+    placed = docs.select(F.struct("*").alias("document"), F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("at"))
+    return placed.join(others, (F.col("at.file") == F.col("other.file")) & (F.col("at.place") == F.col("other.place")), "left_anti") \
+        .select("document.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``, in place of columns of these names: 24 shards of equal row counts and mixture."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    return sharding.sharded(rows, 24).select(
+    return sharding.sharded(rows, 24, version=F.xxhash64("document.text")).select(
         *[F.col("document")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
