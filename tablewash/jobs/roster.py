@@ -20,7 +20,9 @@ from tablewash.functions.text import (CLEANING_NULL_WORDS, WS_CHARS, collapse_ws
                                       normalize_text, trim_ws)
 from tablewash.operators import dedup, missing, outliers, profile, sensitive, types
 from tablewash.operators.sequence_fill import fill_in_order
-from tablewash.schema import EMPLOYEE_COLUMNS, NUMERIC_EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS, string_columns
+from tablewash.plans.daily_profile import add_days, profile_by_day
+from tablewash.schema import (EMPLOYEE_COLUMNS, NUMERIC_EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS, present_value,
+                              string_columns)
 from tablewash.session import fresh_output_dir, read_table
 
 ROSTER = "staff_raw"
@@ -528,3 +530,21 @@ select row_id,
                    || right(regexp_replace(id_card, '[^0-9]', '', 'g'), 4)
             else regexp_replace(id_card, '[0-9]', '*', 'g') end as id_card_masked
 from staff_raw"""
+
+
+# ---------------------------------------------------------------- development over time
+
+
+def roster_profile_over_time(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Missing and different values and medians of the whole roster at the end of each landing day.
+
+    Each day's statistics are saved in ``state_dir``; rows that land later are
+    added with :func:`tablewash.plans.daily_profile.add_days` alone.
+    """
+    rows = roster(spark, tables_dir)
+    tidy = rows.select("loaded_at", *[normalize_text(F.col(c)).alias(c) if c in STRING_EMPLOYEE_COLUMNS else F.col(c)
+                                      for c in EMPLOYEE_COLUMNS])
+    numbers = {"salary": parse_number(F.col("salary")), **{c: present_value(rows, c) for c in NUMERIC_EMPLOYEE_COLUMNS}}
+    path = f"{state_dir or fresh_output_dir(spark, 'roster_profile')}/days"
+    add_days(tidy, path, "loaded_at", EMPLOYEE_COLUMNS, numbers)
+    return profile_by_day(spark, path)
