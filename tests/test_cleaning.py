@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tablewash.jobs.sources import chosen_reader
+from tablewash.jobs.sources import with_reader
 from tablewash.operators.corrupt import append_duplicates
 from tablewash.plans.clean import fit_cleaning
 from tablewash.plans.files import clean_files
@@ -57,10 +57,11 @@ def test_files_are_cleaned_by_their_own_verdicts(spark, tmp_path):
 
 
 def test_requested_reader_wins_and_unknown_ones_are_refused(spark):
-    rows = [("auto", "api"), (None, "api"), (" API ", "table"), ("file", "api"), ("excel", "file")]
-    df = spark.createDataFrame(rows, "requested string, detected string")
-    got = [r[0] for r in df.select(chosen_reader(F.col("requested"), F.col("detected"))).collect()]
-    assert got == ["api", "api", "api", "file", None]
+    """Only types written exactly count; the address decides without one."""
+    rows = [("auto", "https://api.x.test/v1"), (None, "https://api.x.test/v1"), (" API ", "https://x.test/t"),
+            ("file", "https://api.x.test/v1"), ("excel", "https://x.test/a.csv"), ("api", "https://x.test/a.csv")]
+    df = spark.createDataFrame(rows, "requested_type string, url string")
+    assert [r.reader for r in with_reader(df).collect()] == ["api", "api", None, "file", None, "api"]
 
 
 def test_share_of_appended_copies(spark):
