@@ -70,6 +70,15 @@ def test_stopped_roster_run_resumes(spark, roster_rows, tmp_path):
     assert {r.row_id: r.join_date for r in got.collect()} == whole and "batch" not in got.columns
 
 
+def test_long_backlog_takes_few_batches(spark, roster_rows, tmp_path):
+    folder, raw, whole = roster_rows
+    assert raw.select("source_file").distinct().count() > cleaning.LONGEST_BACKLOG
+    got = cleaning.resume_incremental_clean(spark, folder, f"{tmp_path}/state", files_per_batch=1)
+    state = IncrementalCleaning(spark, f"{tmp_path}/state", "row_id", EMPLOYEE_COLUMNS)
+    assert 1 < len(state.batches()) <= cleaning.LONGEST_BACKLOG
+    assert {r.row_id: r.join_date for r in got.collect()} == whole
+
+
 def test_stream_restarts_without_loss_or_doubles(spark, roster_rows, tmp_path):
     _, raw, whole = roster_rows
     ordered = raw.withColumn("part", F.pmod(F.hash("source_file"), F.lit(3)))
