@@ -5,7 +5,8 @@ micro-batch to ``<out>/<part>/batch=<id>`` with overwrite (a re-run of a
 batch after a restart replaces its own output, so nothing is lost or
 doubled), and keeps its progress in a checkpoint folder.  ``run_available``
 processes everything that has landed and stops; the same queries can run
-continuously with a processing-time trigger instead.
+continuously with a processing-time trigger instead.  ``files_per_batch`` files
+make a micro-batch: the files of one delivery are read side by side.
 
 Stateful parts keep only what late rows need: the de-duplication keeps the
 smallest landing id per group of equal employee values (a streaming min
@@ -58,10 +59,11 @@ def _read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
 # ---------------------------------------------------------------- de-duplication
 
 
-def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, schema) -> DataFrame:
+def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, schema,
+                 files_per_batch: int = 1) -> DataFrame:
     """Rows with repeated employee values removed as files land; first by landing id kept."""
     rest = [c for c in schema.fieldNames() if c not in EMPLOYEE_COLUMNS and c != "row_id"]
-    stream = landed_stream(spark, landing, schema)
+    stream = landed_stream(spark, landing, schema, files_per_batch)
     best = stream.groupBy(*EMPLOYEE_COLUMNS).agg(
         F.min(F.struct("row_id", *rest)).alias("first"))
 
@@ -84,10 +86,10 @@ def dedup_result(spark: SparkSession, out: str, schema) -> DataFrame:
 
 
 def stream_mask(spark: SparkSession, landing: str, out: str, checkpoint: str, schema,
-                categories=None) -> DataFrame:
+                categories=None, files_per_batch: int = 1) -> DataFrame:
     """Personal columns masked as rows land, with a fixed column-to-category map."""
     categories = categories or LANDING_MASKS
-    stream = landed_stream(spark, landing, schema)
+    stream = landed_stream(spark, landing, schema, files_per_batch)
     masked = stream.select(*[mask_in_order(F.col(c), categories[c]).alias(c) if c in categories else F.col(c)
                              for c in schema.fieldNames()])
 
@@ -102,13 +104,13 @@ def stream_mask(spark: SparkSession, landing: str, out: str, checkpoint: str, sc
 
 
 def stream_api_records(spark: SparkSession, landing: str, sources: DataFrame, out: str, checkpoint: str,
-                       schema) -> DataFrame:
+                       schema, files_per_batch: int = 1) -> DataFrame:
     """API documents turned into record rows as they land; rejects kept apart.
 
     ``sources`` (``source_id``, ``json_path``) is a static lookup joined to
     each micro-batch.
     """
-    stream = landed_stream(spark, landing, schema)
+    stream = landed_stream(spark, landing, schema, files_per_batch)
     paths = sources.select("source_id", "json_path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -123,9 +125,10 @@ def stream_api_records(spark: SparkSession, landing: str, sources: DataFrame, ou
                        "doc_id bigint, source_id bigint, record_index int, field string, value string").drop("batch")
 
 
-def stream_html_cells(spark: SparkSession, landing: str, out: str, checkpoint: str, schema) -> DataFrame:
+def stream_html_cells(spark: SparkSession, landing: str, out: str, checkpoint: str, schema,
+                      files_per_batch: int = 1) -> DataFrame:
     """Table cells of crawled pages as pages arrive."""
-    stream = landed_stream(spark, landing, schema)
+    stream = landed_stream(spark, landing, schema, files_per_batch)
     cells = html_table_cells(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -139,9 +142,10 @@ def stream_html_cells(spark: SparkSession, landing: str, out: str, checkpoint: s
 # ---------------------------------------------------------------- landing quality
 
 
-def stream_quality_hourly(spark: SparkSession, landing: str, out: str, checkpoint: str, schema) -> DataFrame:
+def stream_quality_hourly(spark: SparkSession, landing: str, out: str, checkpoint: str, schema,
+                          files_per_batch: int = 1) -> DataFrame:
     """Per landing hour: rows, missing employee cells and re-delivered copies."""
-    stream = landed_stream(spark, landing, schema)
+    stream = landed_stream(spark, landing, schema, files_per_batch)
     probe = spark.createDataFrame([], schema)
     missing = sum((missing_expr(probe, c).cast("long") for c in EMPLOYEE_COLUMNS), F.lit(0))
     partial = stream.select(F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz").alias("hour"),
@@ -168,7 +172,7 @@ def hourly_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_clean(spark: SparkSession, landing: str, out: str, checkpoint: str, schema,
-                 initial: DataFrame, refit_every: int = 4) -> DataFrame:
+                 initial: DataFrame, refit_every: int = 4, files_per_batch: int = 1) -> DataFrame:
     """Rows cleaned as they land with a plan fitted on earlier data, refitted on a schedule.
 
     The first plan is fitted on ``initial``; after every ``refit_every`` batches
@@ -178,6 +182,6 @@ def stream_clean(spark: SparkSession, landing: str, out: str, checkpoint: str, s
     """
     state = IncrementalCleaning(spark, out, "row_id", EMPLOYEE_COLUMNS, untyped_cols=("source_file",))
     state.start(initial)
-    run_available(landed_stream(spark, landing, schema), checkpoint,
+    run_available(landed_stream(spark, landing, schema, files_per_batch), checkpoint,
                   lambda batch, batch_id: state.add(batch, batch_id, batch_id // refit_every))
     return state.result()

@@ -94,3 +94,12 @@ def test_stream_restarts_without_loss_or_doubles(spark, roster_rows, tmp_path):
     rows = got.collect()
     assert {r.row_id: r.join_date for r in rows} == whole and len(rows) == len(whole)
     assert set(EMPLOYEE_COLUMNS) < set(got.columns) and "batch" not in got.columns
+
+
+def test_files_of_one_delivery_make_one_batch(spark, roster_rows, tmp_path):
+    _, raw, _ = roster_rows
+    for part in range(2):
+        raw.where(F.col("row_id") % 2 == part).repartition(3).write.parquet(f"{tmp_path}/landing/{part}")
+    got = landing.stream_mask(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint", raw.schema, files_per_batch=3)
+    assert sorted(os.listdir(f"{tmp_path}/out/rows")) == ["batch=0", "batch=1"]
+    assert got.count() == raw.count()
