@@ -11,7 +11,7 @@ from tablewash.functions import masks
 from tablewash.functions.booleans import parse_boolean
 from tablewash.functions.dates import parse_datetime
 from tablewash.functions.numbers import nan_to_null, parse_number
-from tablewash.functions.text import csv_null_tokens_to_null, normalize_text
+from tablewash.functions.text import csv_null_tokens_to_null, let, normalize_text
 from tablewash.jobs.roster import roster
 from tablewash.jobs.staff import identity_number, merge_people, mobile_number
 from tablewash.schema import NUMERIC_EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS
@@ -46,13 +46,17 @@ def with_invalid_values(rows: DataFrame) -> DataFrame:
     Texts are tidied first, so edge spaces do no harm and null-like words are missing.
     """
     def broken(c: str) -> Column:
-        if c in NUMERIC_EMPLOYEE_COLUMNS:
-            value = nan_to_null(F.col(c).cast("double"))
-            found = F.struct(F.lit(c).alias("column"), F.lit(None).cast("string").alias("value"), value.alias("number"))
-        else:
-            value = csv_null_tokens_to_null(normalize_text(F.col(c)))
-            found = F.struct(F.lit(c).alias("column"), value.alias("value"), F.lit(None).cast("double").alias("number"))
-        return F.when(value.isNotNull() & ~F.coalesce(VALID[c](value), F.lit(False)), found)
+        number = c in NUMERIC_EMPLOYEE_COLUMNS
+
+        def judged(value: Column) -> Column:
+            found = F.struct(F.lit(c).alias("column"), (F.lit(None).cast("string") if number else value).alias("value"),
+                             (value if number else F.lit(None).cast("double")).alias("number"))
+            return F.when(value.isNotNull() & ~F.coalesce(VALID[c](value), F.lit(False)), found)
+
+        if number:
+            return judged(nan_to_null(F.col(c).cast("double")))
+        # The rules name a text many times; each is tidied once.
+        return let(normalize_text(F.col(c)), lambda text: let(csv_null_tokens_to_null(text), judged))
 
     found = F.filter(F.array(*[broken(c) for c in VALID]), lambda x: x.isNotNull())
     return rows.dropDuplicates(["row_id"]).withColumn("invalid", found)

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import parse_number
+from tablewash.functions.text import UNTIDY
 from tablewash.jobs import people
 from tablewash.plans.daily_profile import add_days, profile_by_day
 from tablewash.schema import EMPLOYEE_COLUMNS, STRING_EMPLOYEE_COLUMNS
@@ -92,3 +93,10 @@ def test_profile_grows_day_by_day(spark, tmp_path):
         assert abs(pay.n_distinct / len({x[1] for x in seen}) - 1) < 0.05
         assert abs(sum(v <= pay.median for v in values) / len(values) - 0.5) < 0.02
         assert abs(pay.median - statistics.median(values)) < 100
+
+
+def test_each_text_is_tidied_once_for_its_rule(spark):
+    texts = [c for c in people.VALID if c in STRING_EMPLOYEE_COLUMNS]
+    row = spark.createDataFrame([], ", ".join(f"{c} string" for c in texts) + ", row_id long, age long, performance_rating double")
+    plan = people.with_invalid_values(row)._jdf.queryExecution().analyzed().toString()
+    assert plan.count(UNTIDY[-9:]) == len(texts)
