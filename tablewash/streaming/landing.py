@@ -114,11 +114,9 @@ def stream_api_records(spark: SparkSession, landing: str, sources: DataFrame, ou
     paths = sources.select("source_id", "json_path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.join(paths, "source_id", "left")
-        lists = api_json.record_lists(docs)
-        _write_batch(api_json.flatten_records(lists), f"{out}/records/batch={batch_id}")
-        _write_batch(lists.where(F.col("reject_reason").isNotNull()).select("doc_id", "source_id", "reject_reason"),
-                     f"{out}/rejects/batch={batch_id}")
+        records, rejects = api_json.read_records(batch.join(paths, "source_id", "left"))
+        _write_batch(records, f"{out}/records/batch={batch_id}")
+        _write_batch(rejects, f"{out}/rejects/batch={batch_id}")
 
     run_available(stream, checkpoint, handle)
     return _read_parts(spark, f"{out}/records",
