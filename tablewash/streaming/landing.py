@@ -8,12 +8,11 @@ processes everything that has landed and stops; the same queries can run
 continuously with a processing-time trigger instead.  ``files_per_batch`` files
 make a micro-batch: the files of one delivery are read side by side.
 
-Stateful parts keep only what late rows need: the de-duplication keeps the
-smallest landing id per group of equal employee values (a streaming min
-aggregation, so a row that lands late still wins if its id is smaller);
+No query holds state between batches.  The de-duplication writes the smallest
+landing id per group of equal employee values of each batch, and the smallest of
+all batches wins when they are read, so a row that lands late still counts;
 the hourly quality counts append per-(hour, row id) partial counts that are
-summed when read, so late rows update their hour.  On a cluster the state
-store should be the RocksDB provider, whose memory does not grow with state.
+summed when read, so late rows update their hour.
 """
 
 from __future__ import annotations
@@ -43,9 +42,9 @@ def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def run_available(stream: DataFrame, checkpoint: str, handle_batch, output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, checkpoint: str, handle_batch) -> None:
     """Process everything available now through ``handle_batch(df, batch_id)``, then stop."""
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(handle_batch).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
@@ -64,18 +63,17 @@ def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, s
     """Rows with repeated employee values removed as files land; first by landing id kept."""
     rest = [c for c in schema.fieldNames() if c not in EMPLOYEE_COLUMNS and c != "row_id"]
     stream = landed_stream(spark, landing, schema, files_per_batch)
-    best = stream.groupBy(*EMPLOYEE_COLUMNS).agg(
-        F.min(F.struct("row_id", *rest)).alias("first"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/updates/batch={batch_id}")
+        best = batch.groupBy(*EMPLOYEE_COLUMNS).agg(F.min(F.struct("row_id", *rest)).alias("first"))
+        _write_batch(best, f"{out}/updates/batch={batch_id}")
 
-    run_available(best, checkpoint, handle, "update")
+    run_available(stream, checkpoint, handle)
     return dedup_result(spark, out, schema)
 
 
 def dedup_result(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Current de-duplicated rows: the best update seen for each group."""
+    """Current de-duplicated rows: the first of each group over all batches."""
     updates = spark.read.parquet(f"{out}/updates")
     kept = updates.groupBy(*EMPLOYEE_COLUMNS).agg(F.min("first").alias("first"))
     return kept.select(*[F.col(f"first.{c}").alias(c) if c not in EMPLOYEE_COLUMNS else F.col(c)
