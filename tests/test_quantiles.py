@@ -29,3 +29,9 @@ def test_columns_without_values(spark):
     assert quantiles.column_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, [0.5]) == {"a": [None], "b": [1.5]}
     assert quantiles.column_quantiles(df.limit(0), {"a": F.col("a")}, [0.5]) == {"a": [None]}
     assert quantiles.column_quantiles(df, {}, [0.5]) == {}
+
+
+def test_quantiles_that_are_values_of_the_table(spark):
+    counts = spark.createDataFrame([("a", 1.0, 1), ("a", 2.0, 2), ("a", 9.0, 1), ("b", 5.0, 1)], "key string, value double, n bigint")
+    found = quantiles.exact_quantiles(quantiles.by_rank(counts), (0.25, 0.5, 0.8), between=False).collect()
+    assert {r.key: r.q for r in found} == {"a": [1.0, 2.0, 9.0], "b": [5.0, 5.0, 5.0]}
