@@ -86,3 +86,11 @@ def test_histogram_bins_cover_all_values(spark):
     one = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     h1 = profile.histogram(one, {"v": F.col("v")}, 25).collect()
     assert [r["bin"] for r in h1 if r["count"]] == [12]
+
+
+def test_ordered_fill_exchanges_whole_rows_only_at_gaps(spark):
+    df = spark.range(40).select("id", F.when(F.col("id") % 4 != 1, F.col("id").cast("double")).alias("v"), F.lit("x").alias("rest"))
+    filled = fill_in_order(df, "id", F.col("v"), whole_rows=True, blocks=3)
+    assert {r.row.id: r.value for r in filled.collect()} == {i: float(i) for i in range(40)}
+    known = filled._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Join" not in known and "Window" not in known
