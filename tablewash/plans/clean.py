@@ -31,7 +31,7 @@ from tablewash.functions.text import normalize_text
 from tablewash.operators import missing, outliers, sensitive, types
 from tablewash.operators.dedup import drop_duplicates_keep_first
 from tablewash.operators.quantiles import by_rank, exact_quantiles
-from tablewash.operators.sequence_fill import fill_in_order
+from tablewash.operators.sequence_fill import fill_in_order, in_blocks
 from tablewash.operators.value_counts import rows_where, value_counts, value_statistics
 from tablewash.schema import percent_1dp
 from tablewash.tables import stored
@@ -89,6 +89,9 @@ class CleaningPlan:
         to fill once all rows between known dates are there.
         """
         data = df if deduplicated else self.deduplicated(self.prepared(df))
+        in_order = fill_times and any(how != "drop_rows" for how in self.datetime_fill.values())
+        if in_order:  # before anything is converted, which would otherwise be done once more to find the ranges
+            data = in_blocks(data if deduplicated else stored(data, "unique-rows"), self.order_col)
         data = types.TypePlan.from_dict(self.types).apply(data)
         data = data.drop(*[c for c in self.dropped if c in data.columns])
         out = []
@@ -114,18 +117,22 @@ class CleaningPlan:
                 data = data.select(*[capped[c].alias(c) if c in plan.columns and plan.columns[c].action != "skip"
                                      else F.col(c) for c in data.columns])
         if fill_times:
-            data = self.with_times(data)
+            data = self.with_times(data, placed=in_order)
         if self.masking:
             data = sensitive.mask_columns(data, self.masking)
         return data
 
-    def with_times(self, data: DataFrame) -> DataFrame:
-        """Cleaned rows with their missing dates interpolated in landing order, or dropped."""
+    def with_times(self, data: DataFrame, placed: bool = False) -> DataFrame:
+        """Cleaned rows with their missing dates interpolated in landing order, or dropped.
+
+        ``placed`` rows lie in that order already (see :func:`~tablewash.operators.sequence_fill.in_blocks`).
+        """
         for c, how in self.datetime_fill.items():
             if how == "drop_rows":
                 data = data.where(F.col(c).isNotNull())
             else:
-                filled = fill_in_order(data, self.order_col, F.col(c), how, whole_rows=True)
+                filled = fill_in_order(data, self.order_col, F.col(c), how, whole_rows=True, placed=placed)
+                placed = False
                 data = filled.select(*[F.col("value" if x == c else f"row.{x}").alias(x) for x in data.columns])
         return data
 

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tablewash.operators import dedup, outliers, profile
-from tablewash.operators.sequence_fill import fill_in_order
+from tablewash.operators.sequence_fill import fill_in_order, in_blocks
 
 
 def _brute_fill(values, how):
@@ -94,3 +94,11 @@ def test_ordered_fill_exchanges_whole_rows_only_at_gaps(spark):
     assert {r.row.id: r.value for r in filled.collect()} == {i: float(i) for i in range(40)}
     known = filled._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
     assert "Join" not in known and "Window" not in known
+
+
+def test_fill_takes_rows_that_lie_in_order(spark):
+    df = spark.range(50).select((49 - F.col("id")).alias("id"))
+    value = F.when(F.col("id") % 5 == 0, F.col("id").cast("double"))
+    placed = in_blocks(df, "id", blocks=4)
+    got = fill_in_order(placed, "id", value, placed=True).collect()
+    assert {r.id: r.value for r in got} == {i: float(min(i, 45)) for i in range(50)}
