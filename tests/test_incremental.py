@@ -103,3 +103,14 @@ def test_files_of_one_delivery_make_one_batch(spark, roster_rows, tmp_path):
     got = landing.stream_mask(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint", raw.schema, files_per_batch=3)
     assert sorted(os.listdir(f"{tmp_path}/out/rows")) == ["batch=0", "batch=1"]
     assert got.count() == raw.count()
+
+
+def test_batch_writes_its_rows_once_and_cleaned(spark, tmp_path):
+    """Value counts are not written with every batch but once, when a new plan needs them."""
+    rows = made_rows()
+    state = IncrementalCleaning(spark, f"{tmp_path}/state", "id", ["pay", "since", "team"])
+    state.start(spark.createDataFrame(rows[:50], SCHEMA))
+    for batch in range(3):
+        state.add(spark.createDataFrame(rows[120 * batch:120 * (batch + 1)], SCHEMA), batch, batch // 2)
+    assert all(sorted(os.listdir(folder)) == ["cleaned", "landed"] for folder in state.batches().values())
+    assert len(os.listdir(f"{tmp_path}/state/counts")) == 1
