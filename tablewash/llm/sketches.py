@@ -84,7 +84,8 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     starts = starts.select(F.col("_block").alias("own"), F.col("f.doc_id").alias("first_id"),
                            (-F.col("f.order")).cast("long").alias("first_order"),
                            F.coalesce(F.lead("_block").over(upward), lowest).alias("above"))
-    borders = (rows.join(starts, F.expr("_block = own and doc_id <=> first_id and _order = first_order"))
+    # One small row per block; without the hint all texts would be exchanged to find the borders.
+    borders = (rows.join(F.broadcast(starts), F.expr("_block = own and doc_id <=> first_id and _order = first_order"))
                .dropDuplicates(["own"]).withColumn("_block", F.col("above")).withColumn("_extra", F.lit(True))
                .select(rows.columns))
     down = Window.partitionBy("_block").orderBy("_extra", F.desc_nulls_last("doc_id"), "_order")

@@ -203,3 +203,9 @@ def test_pipeline_runs_on_odd_and_empty_tables(spark, rows, tmp_path):
         assert result.columns == ["doc_id", "text", "source", "lang", "key", "size", "shard", "slot"]
         ids = {r.doc_id for r in result.collect()}
         assert not ids & {1, 2, 3, 50, 61} and (not docs or 62 in ids)
+
+
+def test_texts_are_exchanged_once_to_find_the_next(spark, capsys):
+    rows = spark.createDataFrame([(k, f"text {k}") for k in range(20)], "doc_id long, text string")
+    sketches.with_next(rows, ["text"]).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
