@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tablewash.jobs.landing import standardize_header_names
 from tablewash.jobs.sources import with_reader
 from tablewash.operators.corrupt import append_duplicates
 from tablewash.plans.clean import fit_cleaning
@@ -68,3 +69,26 @@ def test_share_of_appended_copies(spark):
     df = spark.range(1500)
     copies = append_duplicates(df, ["id"]).count() - 1500
     assert 0.025 * 1500 <= copies <= 0.035 * 1500
+
+
+def test_small_reports_of_many_files_are_written_side_by_side(spark, tmp_path):
+    rows = spark.range(60).selectExpr("concat('f', id % 30) as file", "id as row", "array(string(id)) as cells")
+    names = rows.selectExpr("file", "0 as position", "'n' as name").distinct()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    try:
+        clean_files(rows, names, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [f.name.split("-")[1] for f in tmp_path.glob("report/file=*/part-*")]
+    assert len(parts) == 30 and len(set(parts)) > 1
+
+
+def test_headers_of_many_files_are_named_at_once(spark):
+    headers = spark.createDataFrame([("a", 1, "Name"), ("a", 0, "name"), ("b", 0, None), (None, 0, "Age")],
+                                    "file_path string, position int, raw_name string")
+    named = standardize_header_names(headers)
+    assert [(r.file_path, r.position, r.raw_name) for r in named.orderBy("file_path", "position").collect()] == [
+        (None, 0, "Age"), ("a", 0, "name"), ("a", 1, "Name"), ("b", 0, None)]
+    assert len({r.standard_name for r in named.where("file_path = 'a'").collect()}) == 2
+    assert "FlatMapGroups" not in named._jdf.queryExecution().optimizedPlan().toString()
