@@ -170,11 +170,26 @@ def _core_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield _tally(_previous(numbers) * width + numbers)
 
 
-def _beside(batches: Iterator[pa.RecordBatch], words, kinds) -> Iterator[pa.RecordBatch]:
-    """How often each class stands before each word, and after it (these codes follow the others)."""
+def _may_move(word: np.ndarray, kind: np.ndarray, turn: int) -> np.ndarray:
+    """Words whose turn it is to change their class, and those without one."""
+    return (kind == _OTHER) | (kind != _STOP) & ((word >> 7 & 1) == turn)
+
+
+def _beside(batches: Iterator[pa.RecordBatch], words, kinds, turn: int) -> Iterator[pa.RecordBatch]:
+    """How often each class stands before each word, and after it (these codes follow the others).
+
+    Frequent words that keep their class this time are added up by class, under no word.
+    """
+    moving = np.append(_may_move(words.value.view(np.int64), kinds.value[:-1], turn), True)
+    settled = np.zeros(2 * _ALL * _ALL, np.int64)
     for numbers, rare in _tokens(batches):
         near, seen = kinds.value[numbers], 0
         before, after = _previous(near), np.append(near[1:], near[:1])
+        moves = moving[numbers]
+        own = 2 * _ALL * near[~moves]
+        for code in (own + before[~moves], own + _ALL + after[~moves]):
+            settled += np.bincount(code, minlength=len(settled))
+        numbers, before, after = numbers[moves], before[moves], after[moves]
         for at in range(0, len(numbers), PART):
             part = numbers[at:at + PART].astype(np.int64)
             without = part == len(words.value)
@@ -186,6 +201,9 @@ def _beside(batches: Iterator[pa.RecordBatch], words, kinds) -> Iterator[pa.Reco
                                                  2 * _ALL * part + _ALL + after[at:at + PART]]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names[codes // (2 * _ALL)]), pa.array((codes % (2 * _ALL)).astype(np.int32)),
                                               pa.array(n)], names=["word", "code", "n"])
+    code = np.flatnonzero(settled)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(code), pa.int64()), pa.array(code.astype(np.int32)), pa.array(settled[code])],
+                                     names=["word", "code", "n"])
 
 
 def _before_rare(batches: Iterator[pa.RecordBatch], words) -> Iterator[pa.RecordBatch]:
@@ -203,10 +221,9 @@ def _best_classes(batches: Iterator[pa.RecordBatch], fit: np.ndarray, turn: int)
     for batch in batches:
         word, old, beside = batch["word"].to_numpy(), batch["class"].to_numpy(), batch["beside"]
         entries, around = beside.flatten(), np.zeros((len(word), 2 * _ALL))
-        row = np.repeat(np.arange(len(word)), np.asarray(beside.value_lengths()))
+        row = np.repeat(np.arange(len(word)), np.asarray(beside.value_lengths().fill_null(0)))
         around[row, entries.field(0).to_numpy()] = entries.field(1).to_numpy()
-        moves = (old == _OTHER) | (old != _STOP) & ((word >> 7 & 1) == turn)
-        new = np.where(moves, (around @ fit).argmax(1), old)
+        new = np.where(_may_move(word, old, turn), (around @ fit).argmax(1), old)
         yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], batch["number"], pa.array(new.astype(np.int32))],
                                          names=["word", "n", "number", "class"])
 
@@ -251,16 +268,16 @@ def _fit_classes(documents: DataFrame, counts: DataFrame) -> tuple[DataFrame, np
     tokens, reached, sweep = max(1, counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]), -np.inf, 0
     while True:
         shared = spark.sparkContext.broadcast(kinds)
-        found = texts.mapInArrow(partial(_beside, words=words, kinds=shared), "word long, code int, n long")             .groupBy("word", "code").agg(F.sum("n").alias("times"))             .groupBy("word").agg(F.collect_list(F.struct("code", "times")).alias("beside"))  # 2 * _ALL entries at most
-        beside = scratch.store(found.join(classes, "word"), f"beside-{sweep}")
-        near = _dense(beside.select("class", F.inline("beside")).groupBy((F.col("class") * 2 * _ALL + F.col("code")).alias("code"))
+        found = texts.mapInArrow(partial(_beside, words=words, kinds=shared, turn=sweep % 2), "word long, code int, n long")             .groupBy("word", "code").agg(F.sum("n").alias("times"))             .groupBy("word").agg(F.collect_list(F.struct("code", "times")).alias("beside"))  # 2 * _ALL entries at most
+        beside = scratch.store(found.join(classes, "word", "full"), f"beside-{sweep}")
+        near = _dense(beside.select("class", F.inline("beside")).groupBy((F.coalesce(F.col("class") * 2 * _ALL, F.lit(0)) + F.col("code")).alias("code"))
                       .agg(F.sum("times").alias("n")), (_ALL, 2 * _ALL))
         now = predictability(near[:, _ALL:]) / tokens
         if now < reached + LEAST_GAIN:
             break
         likely = near.reshape(_ALL, 2, _ALL) + 0.5
         fit = np.log(likely / likely.sum(2, keepdims=True)).reshape(_ALL, 2 * _ALL)[:CLASSES].T
-        classes = scratch.store(beside.mapInArrow(partial(_best_classes, fit=fit, turn=sweep % 2),
+        classes = scratch.store(beside.where("word is not null").mapInArrow(partial(_best_classes, fit=fit, turn=sweep % 2),
                                                   "word long, n long, number int, class int"), f"classes-{sweep + 1}")
         moved = classes.where("number is not null").select("number", "class").toArrow()
         kinds = kinds.copy()

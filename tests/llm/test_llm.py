@@ -4,8 +4,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,3 +211,15 @@ def test_texts_are_exchanged_once_to_find_the_next(spark, capsys):
     rows = spark.createDataFrame([(k, f"text {k}") for k in range(20)], "doc_id long, text string")
     sketches.with_next(rows, ["text"]).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_words_that_keep_their_class_are_counted_by_class():
+    stop, width = class_model._STOP, class_model._ALL
+    names = np.array([1, 128, 2], np.uint64)  # the end of a text, a word of the second turn and one of the first
+    kinds = np.array([stop, 3, 4, class_model._OTHER], np.int32)
+    text = pa.RecordBatch.from_arrays([pa.array([np.array([1, 2, 0], np.int32).tobytes()]), pa.array([b""])], names=["numbers", "rare"])
+    found = class_model._beside(iter([text]), SimpleNamespace(value=names), SimpleNamespace(value=kinds), turn=0)
+    assert {(r["word"], r["code"]): r["n"] for batch in found for r in batch.to_pylist()} == {
+        (2, 3): 1, (2, width + stop): 1,
+        (None, 2 * width * 3 + stop): 1, (None, 2 * width * 3 + width + 4): 1,
+        (None, 2 * width * stop + 4): 1, (None, 2 * width * stop + width + 3): 1}
